@@ -17,10 +17,12 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from rowcraft.deploy import ship_package
+
 
 def map_rows(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch],
              schema: StructType | str) -> DataFrame:
@@ -33,6 +35,7 @@ def map_rows(df: DataFrame, fn: Callable[[pa.RecordBatch], pa.RecordBatch],
                 raise ValueError(f"row function returned {out.num_rows} rows for {batch.num_rows}")
             yield out
 
+    ship_package(df.sparkSession)
     return df.mapInArrow(run, schema)
 
 
@@ -43,6 +46,7 @@ def filter_rows(df: DataFrame, predicate: Callable[[pa.StructArray], pa.Array],
     Only ``columns`` travel to Python, as one struct array per batch; the rows
     themselves are filtered in the JVM.
     """
+    ship_package(df.sparkSession)
     test = F.arrow_udf(_as_arrow_predicate(predicate), BooleanType())
     return df.where(F.coalesce(test(F.struct(*[F.col(c) for c in columns])), F.lit(False)))
 
@@ -54,27 +58,26 @@ def _as_arrow_predicate(predicate):
 
 
 def map_groups(df: DataFrame, key: str, fn: Callable[[Any, pa.Table], pa.Table],
-               schema: StructType | str, partial: Callable[[Any, pa.Table], pa.Table] | None = None,
-               partial_schema: StructType | str | None = None, buckets: int = 64,
+               schema: StructType | str, partial: Callable[[pa.Table], pa.Table] | None = None,
+               partial_schema: StructType | str | None = None,
                columns: Sequence[str] | None = None) -> DataFrame:
     """Make output rows from each key's rows with ``fn(key, table)``.
 
-    Without ``partial`` each call receives all rows of one key. A key holding a
-    large share of the table then sits in one task, so callers whose function
-    can be split should pass ``partial(key, table) -> table``: the rows of every
-    key are first dealt into ``buckets`` groups by a hash of the whole row,
-    ``partial`` summarises each group in parallel, and ``fn`` receives the
-    summaries (at most ``buckets`` rows per key) instead of the raw rows.
+    Without ``partial`` each call receives all rows of one key, so a key that
+    holds a large share of the table sits whole in one task. Callers whose
+    function can be split pass ``partial(table) -> table``, a vectorised
+    combiner that turns any set of rows (several keys mixed) into one summary
+    row per key present. It runs once per input partition, before the shuffle,
+    like Spark's partial aggregation; ``fn`` then receives a key's summaries (at
+    most one per input partition) instead of its raw rows.
     """
+    ship_package(df.sparkSession)
     source = df.select(key, *[c for c in (columns or df.columns) if c != key])
     if partial is None:
         return source.groupBy(key).applyInArrow(_whole_table(fn), schema)
     if partial_schema is None:
         raise ValueError("partial_schema is required with partial")
-    bucket = F.pmod(F.xxhash64(*[F.col(c) for c in source.columns]), F.lit(buckets))
-    summaries = (source.withColumn("_bucket", bucket)
-                 .groupBy(key, "_bucket")
-                 .applyInArrow(_bucket_table(partial), partial_schema))
+    summaries = source.mapInArrow(_partition_summaries(partial), partial_schema)
     return summaries.groupBy(key).applyInArrow(_whole_table(fn), schema)
 
 
@@ -86,9 +89,11 @@ def _whole_table(fn):
     return run
 
 
-def _bucket_table(partial):
-    def run(key, table):
-        return partial(key[0], table.drop_columns(["_bucket"]))
+def _partition_summaries(partial):
+    def run(batches):
+        rows = [b for b in batches if b.num_rows > 0]
+        if rows:
+            yield from partial(pa.Table.from_batches(rows)).to_batches()
     return run
 
 
@@ -129,6 +134,7 @@ def reduce_rows(df: DataFrame, lift: Callable[[pa.RecordBatch], Any],
             row = to_row(acc)
             yield pa.RecordBatch.from_pylist([row], schema=_arrow_schema(out_schema, row))
 
+    ship_package(df.sparkSession)
     partials = source.mapInArrow(fold_partition, partial_schema)
     return partials.repartition(1).mapInArrow(fold_partials, schema)
 
@@ -147,8 +153,6 @@ def map_partitions_indexed(df: DataFrame, fn: Callable[[int, Iterator[pa.RecordB
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from fn(TaskContext.get().partitionId(), batches)
 
+    ship_package(df.sparkSession)
     return df.mapInArrow(run, schema)
 
-
-def column_of(name: str) -> Column:
-    return F.col(name)

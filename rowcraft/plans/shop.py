@@ -137,11 +137,12 @@ def _decimal_sum(values: pa.Array):
     return None if total is None else int(total)
 
 
-def customer_cents_partial(key, table: pa.Table) -> pa.Table:
-    """Summary of some of one customer's lines: exact total in cents (null if none qualify)."""
-    total = _decimal_sum(_cents(table))
-    return pa.table({"customer_id": pa.array([key.as_py() if hasattr(key, "as_py") else key], pa.int64()),
-                     "cents": pa.array([None if total is None else str(total)], pa.string())})
+def customer_cents_partial(table: pa.Table) -> pa.Table:
+    """Summary per customer of any set of lines: exact total in cents (null if none qualify)."""
+    amounts = pa.table({"customer_id": table.column("customer_id"), "cents": _cents(table)})
+    summary = amounts.group_by("customer_id").aggregate([("cents", "sum")])
+    return pa.table({"customer_id": summary.column("customer_id"),
+                     "cents": pc.cast(summary.column("cents_sum"), pa.decimal128(38, 0))})
 
 
 def customer_total_from_partials(key, table: pa.Table) -> pa.Table:
@@ -156,14 +157,15 @@ def customer_total_from_partials(key, table: pa.Table) -> pa.Table:
 def customer_totals_user_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customer totals built by a caller-style group function.
 
-    The function is split in two: each hash bucket of a customer's lines is
-    summarised in parallel, then one call per customer combines at most
-    ``buckets`` summaries, so the hot customer does not land whole in one task.
+    The function comes in two parts: a combiner that summarises each input
+    partition's lines per customer before the shuffle, and the group function
+    that turns one customer's summaries into its rounded total, so the hot
+    customer does not land whole in one task.
     """
     lines = load_table(spark, data_dir, "order_lines")
     return user_functions.map_groups(
         lines, "customer_id", customer_total_from_partials, "customer_id bigint, price_total double",
-        partial=customer_cents_partial, partial_schema="customer_id bigint, cents string",
+        partial=customer_cents_partial, partial_schema="customer_id bigint, cents decimal(38,0)",
         columns=["quantity", "price_each"])
 
 
