@@ -69,7 +69,9 @@ def map_groups(df: DataFrame, key: str, fn: Callable[[Any, pa.Table], pa.Table],
     combiner that turns any set of rows (several keys mixed) into one summary
     row per key present. It runs once per input partition, before the shuffle,
     like Spark's partial aggregation; ``fn`` then receives a key's summaries (at
-    most one per input partition) instead of its raw rows.
+    most one per input partition) instead of its raw rows. The summaries are
+    hash-partitioned and sorted by key, and each shuffled partition makes one
+    trip to Python in which ``fn`` is called per key.
     """
     ship_package(df.sparkSession)
     source = df.select(key, *[c for c in (columns or df.columns) if c != key])
@@ -78,7 +80,8 @@ def map_groups(df: DataFrame, key: str, fn: Callable[[Any, pa.Table], pa.Table],
     if partial_schema is None:
         raise ValueError("partial_schema is required with partial")
     summaries = source.mapInArrow(_partition_summaries(partial), partial_schema)
-    return summaries.groupBy(key).applyInArrow(_whole_table(fn), schema)
+    by_key = summaries.repartition(key).sortWithinPartitions(key)
+    return by_key.mapInArrow(_keyed_runs(key, fn), schema)
 
 
 def _whole_table(fn):
@@ -89,6 +92,27 @@ def _whole_table(fn):
     return run
 
 
+def _keyed_runs(key: str, fn):
+    """Call ``fn(key tuple, rows)`` once per key on a partition sorted by key.
+
+    Used on summaries, which are small (at most one per input partition and
+    key), so a whole shuffled partition is held at once.
+    """
+    def run(batches):
+        rows = [b for b in batches if b.num_rows > 0]
+        if not rows:
+            return
+        table = pa.Table.from_batches(rows)
+        keys = table.column(key)
+        values = keys.to_pylist()
+        start = 0
+        for i in range(1, len(values) + 1):
+            if i == len(values) or values[i] != values[start]:
+                yield from fn((keys[start],), table.slice(start, i - start)).to_batches()
+                start = i
+    return run
+
+
 def _partition_summaries(partial):
     def run(batches):
         rows = [b for b in batches if b.num_rows > 0]

@@ -90,8 +90,12 @@ def customer_order_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_order_groups(load_table(spark, data_dir, "order_lines"))
 
 
-def approx_distinct_customers(order_lines: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct non-null customers, from a fixed-size sketch."""
+def approx_distinct_customers(order_lines: DataFrame, rsd: float = 0.02) -> DataFrame:
+    """Estimated number of distinct non-null customers, from a fixed-size sketch.
+
+    A relative standard error of 2% keeps the estimate well inside 10% of the
+    exact count (five standard errors) with a sketch of a few kilobytes.
+    """
     return aggregates.approx_distinct(order_lines, "customer_id", "customers_estimate", rsd)
 
 
