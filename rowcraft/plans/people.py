@@ -113,7 +113,13 @@ def people_missing_birthday_job(spark: SparkSession, data_dir: str) -> DataFrame
 
 
 def by_birth_desc(people: DataFrame, nulls_first: bool) -> DataFrame:
-    """All rows by date_of_birth text descending; equal texts in a fixed order of the other columns."""
+    """All rows by date_of_birth text descending; equal texts in a fixed order of the other columns.
+
+    The global sort range-partitions on the whole key. A large run of equal
+    values (missing dates are a large share) is split over tasks by the other
+    columns instead of landing in one range partition, and the order of equal
+    dates is the same on every run.
+    """
     dob = F.col("date_of_birth")
     ties = [F.col(c).asc_nulls_first() for c in PEOPLE_COLUMNS if c != "date_of_birth"]
     return people.orderBy(dob.desc_nulls_first() if nulls_first else dob.desc_nulls_last(), *ties)
