@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
+from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from rowcraft.functions.labels import two_label_flag
 from rowcraft.operators.aggregates import count_distinct_with_null
@@ -168,3 +168,65 @@ def holiday_daily_totals(records: DataFrame) -> DataFrame:
 
 def bike_holiday_daily_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return holiday_daily_totals(bike_records_clean_job(spark, data_dir))
+
+
+# Holiday labels as a two-row lookup table: label text and its flag.
+HOLIDAY_LABELS = [(NO_HOLIDAY_LABEL, False), (HOLIDAY_LABEL, True)]
+HOLIDAY_LABEL_SCHEMA = StructType([StructField("HOLIDAY", StringType(), False),
+                                   StructField("is_holiday", BooleanType(), False)])
+
+BIKE_HOLIDAY_LOOKUP_SQL = f"""
+SELECT r."Date", r."Hour", r."STATION", r."HOLIDAY", l.is_holiday
+FROM ({BIKE_RECORDS_CLEAN_SQL}) r
+LEFT JOIN (VALUES ('No Holiday', false), ('Holiday', true)) AS l("HOLIDAY", is_holiday)
+  ON r."HOLIDAY" = l."HOLIDAY"
+"""
+
+BIKE_COLUMN_REFS_SQL = f"""
+SELECT "Date" AS day_text, "Hour" AS hour, "STATION" AS station, "STATION" AS station_again,
+       "RENTED_BIKE_COUNT" AS bikes, "TEMPERATURE" AS temperature,
+       "STATION" || '@' || CAST("Hour" AS VARCHAR) AS station_hour,
+       CAST("RENTED_BIKE_COUNT" AS BIGINT) * 2 AS bikes_doubled
+FROM ({BIKE_RECORDS_CLEAN_SQL})
+"""
+
+
+def holiday_lookup(records: DataFrame) -> DataFrame:
+    """Holiday flags from a lookup table of labels instead of a CASE expression.
+
+    The lookup is built from literal rows under a declared schema; it has a
+    fixed two rows, so broadcasting it is bounded and the records are not
+    shuffled. Labels outside the table get a null flag.
+    """
+    spark = records.sparkSession
+    labels = spark.createDataFrame(HOLIDAY_LABELS, HOLIDAY_LABEL_SCHEMA)
+    return (records.join(F.broadcast(labels), "HOLIDAY", "left")
+            .select("Date", "Hour", "STATION", "HOLIDAY", "is_holiday"))
+
+
+def bike_holiday_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return holiday_lookup(bike_records_clean_job(spark, data_dir))
+
+
+def column_refs(records: DataFrame) -> DataFrame:
+    """The same columns named through each way of referring to a column.
+
+    DataFrame item access, ``col``, ``column`` and SQL expression text all
+    resolve to the same column; a column may be selected twice under two
+    names. A SQL expression string (``selectExpr``) adds a doubled count, and
+    text is joined with a number for a station-hour code.
+    """
+    projected = records.select(
+        records["Date"].alias("day_text"),
+        F.col("Hour").alias("hour"),
+        F.column("STATION").alias("station"),
+        F.expr("STATION").alias("station_again"),
+        records.RENTED_BIKE_COUNT.alias("bikes"),
+        F.col("TEMPERATURE").alias("temperature"),
+        F.concat(F.col("STATION"), F.lit("@"), F.col("Hour").cast("string")).alias("station_hour"),
+    )
+    return projected.selectExpr("*", "CAST(bikes AS BIGINT) * 2 AS bikes_doubled")
+
+
+def bike_column_refs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return column_refs(bike_records_clean_job(spark, data_dir))
