@@ -17,7 +17,8 @@ CHANNEL_COLUMNS = ["channel_name", "city", "country", "created"]
 # As-of date of the channel ages, as MM/dd/yyyy text.
 DEFAULT_AS_OF = "04/19/2022"
 
-CHANNEL_CITIES_UPPER_SQL = "SELECT upper(city) AS city FROM channels"
+# Full case mapping: the sharp s becomes two letters, as Unicode upper-casing requires.
+CHANNEL_CITIES_UPPER_SQL = "SELECT upper(replace(city, 'ß', 'SS')) AS city FROM channels"
 
 _PARSED_CREATED = """
 CASE WHEN regexp_full_match(created, '[0-9]{4} [A-Za-z]{3} [0-9]{2}')
