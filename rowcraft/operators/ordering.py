@@ -14,9 +14,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def sort_desc(df: DataFrame, column: str, nulls_first: bool) -> DataFrame:
+def sort_desc(df: DataFrame, column: str, nulls_first: bool, ties: Sequence[str] = ()) -> DataFrame:
+    """Descending sort on ``column`` with nulls first or last; equal values ordered by ``ties``
+    ascending (nulls first), which also lets the range partitioner split long runs of equal
+    values over several tasks."""
     c = F.col(column)
-    return df.orderBy(c.desc_nulls_first() if nulls_first else c.desc_nulls_last())
+    return df.orderBy(c.desc_nulls_first() if nulls_first else c.desc_nulls_last(),
+                      *[F.col(t).asc_nulls_first() for t in ties])
 
 
 def sort_asc(df: DataFrame, columns: Sequence[str]) -> DataFrame:

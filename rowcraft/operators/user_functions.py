@@ -156,14 +156,14 @@ def reduce_rows(df: DataFrame, lift: Callable[[pa.RecordBatch], Any],
                 acc = part if acc is None else combine(acc, part)
         if acc is not None:
             row = to_row(acc)
-            yield pa.RecordBatch.from_pylist([row], schema=_arrow_schema(out_schema, row))
+            yield pa.RecordBatch.from_pylist([row], schema=_arrow_schema(out_schema))
 
     ship_package(df.sparkSession)
     partials = source.mapInArrow(fold_partition, partial_schema)
     return partials.repartition(1).mapInArrow(fold_partials, schema)
 
 
-def _arrow_schema(schema: StructType | None, row: dict):
+def _arrow_schema(schema: StructType | None):
     if schema is None:
         return None
     from pyspark.sql.pandas.types import to_arrow_schema

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DoubleType, IntegerType, StringType, StructField, StructType
 
 from rowcraft.functions.labels import two_label_flag
-from rowcraft.operators.aggregates import count_distinct_with_null
+from rowcraft.operators import ordering
+from rowcraft.operators.aggregates import count_distinct_with_null, sum_by_key
 from rowcraft.sources.csv_lines import parse_csv_lines
 from rowcraft.sources.tables import load_table
 
@@ -119,9 +120,8 @@ def bike_feed_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_totals(records: DataFrame) -> DataFrame:
     """Bikes rented per Date text, in ascending text order with a null Date first."""
-    return (records.groupBy("Date")
-            .agg(F.sum(F.col("RENTED_BIKE_COUNT").cast("bigint")).alias("bikes_total"))
-            .orderBy(F.col("Date").asc_nulls_first()))
+    totals = sum_by_key(records, ["Date"], "RENTED_BIKE_COUNT", "bikes_total")
+    return ordering.sort_asc(totals, ["Date"])
 
 
 def bike_daily_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,7 +130,8 @@ def bike_daily_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def first_days(records: DataFrame, k: int = 3) -> DataFrame:
     """The first ``k`` days of the daily totals (a top-k: each partition keeps k rows)."""
-    return daily_totals(records).limit(k)
+    totals = sum_by_key(records, ["Date"], "RENTED_BIKE_COUNT", "bikes_total")
+    return ordering.top_k(totals, [F.col("Date").asc_nulls_first()], k)
 
 
 def bike_first_days_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
-from rowcraft.operators import filters, nulls, schema, user_functions
+from rowcraft.operators import filters, nulls, ordering, schema, user_functions
 from rowcraft.sources.tables import load_table
 
 PEOPLE_COLUMNS = ["person_id", "name", "surname", "age", "occupation", "customer_rating",
@@ -120,9 +120,8 @@ def by_birth_desc(people: DataFrame, nulls_first: bool) -> DataFrame:
     columns instead of landing in one range partition, and the order of equal
     dates is the same on every run.
     """
-    dob = F.col("date_of_birth")
-    ties = [F.col(c).asc_nulls_first() for c in PEOPLE_COLUMNS if c != "date_of_birth"]
-    return people.orderBy(dob.desc_nulls_first() if nulls_first else dob.desc_nulls_last(), *ties)
+    ties = [c for c in PEOPLE_COLUMNS if c != "date_of_birth"]
+    return ordering.sort_desc(people, "date_of_birth", nulls_first, ties)
 
 
 def people_by_birth_desc_nulls_first_job(spark: SparkSession, data_dir: str) -> DataFrame:
