@@ -110,3 +110,23 @@ def test_ratings_flat(spark):
     rows = {r["name"]: r for r in flat.collect()}
     assert rows["Aé"]["aggregate_rating"] == 4.1 and rows["Aé"]["votes"] == 12
     assert rows["B"]["votes"] is None
+
+
+def test_file_readers(spark, tmp_path):
+    from rowcraft.sources import files
+    folder = tmp_path / "stores"
+    folder.mkdir()
+    # made-up store files, each with its own header
+    (folder / "a.csv").write_text('state,location,address,latitude,longitude\nMaine,Ashby,"1 Rd, MA",1.5,n/a\n')
+    (folder / "b.csv").write_text('STATE,LOCATION,ADDRESS,LATITUDE,LONGITUDE\r\nOhio,Auburn,"OH",2.0,3.0\r\n\r\n')
+    typed = files.read_csv_files(spark, str(folder), stores.STORE_SCHEMA, header_ignore_case=True,
+                                 null_value="n/a")
+    assert sorted(rows_of_df(typed), key=repr) == [("Maine", "Ashby", "1 Rd, MA", 1.5, None),
+                                                   ("Ohio", "Auburn", "OH", 2.0, 3.0)]
+    inferred = files.read_csv_files_inferred(spark, str(folder), stores.STORE_HEADER, header_ignore_case=True)
+    assert [f.dataType.simpleString() for f in inferred.schema.fields] == \
+        ["string", "string", "string", "double", "string"]
+    (tmp_path / "listings.json").write_text("\n".join(LISTINGS) + "\n")
+    listings = files.read_json_files(spark, str(tmp_path / "listings.json"), restaurants.RESTAURANT_SCHEMA,
+                                     mode="drop_malformed")
+    assert sorted(r.name for r in listings.collect()) == ["Aé", "C"]
