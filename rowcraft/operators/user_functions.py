@@ -60,18 +60,19 @@ def _as_arrow_predicate(predicate):
 def map_groups(df: DataFrame, key: str, fn: Callable[[Any, pa.Table], pa.Table],
                schema: StructType | str, partial: Callable[[pa.Table], pa.Table] | None = None,
                partial_schema: StructType | str | None = None,
-               columns: Sequence[str] | None = None) -> DataFrame:
+               columns: Sequence[str] | None = None, chunk_rows: int = 1_000_000) -> DataFrame:
     """Make output rows from each key's rows with ``fn(key, table)``.
 
     Without ``partial`` each call receives all rows of one key, so a key that
     holds a large share of the table sits whole in one task. Callers whose
     function can be split pass ``partial(table) -> table``, a vectorised
     combiner that turns any set of rows (several keys mixed) into one summary
-    row per key present. It runs once per input partition, before the shuffle,
-    like Spark's partial aggregation; ``fn`` then receives a key's summaries (at
-    most one per input partition) instead of its raw rows. The summaries are
-    hash-partitioned and sorted by key, and each shuffled partition makes one
-    trip to Python in which ``fn`` is called per key.
+    row per key present. It runs on each input partition in chunks of about
+    ``chunk_rows`` rows, before the shuffle, like Spark's partial aggregation;
+    ``fn`` then receives a key's summaries (at most one per chunk) instead of
+    its raw rows. The summaries are hash-partitioned and sorted by key, and
+    each shuffled partition makes one trip to Python in which ``fn`` is called
+    per key.
     """
     ship_package(df.sparkSession)
     source = df.select(key, *[c for c in (columns or df.columns) if c != key])
@@ -79,7 +80,7 @@ def map_groups(df: DataFrame, key: str, fn: Callable[[Any, pa.Table], pa.Table],
         return source.groupBy(key).applyInArrow(_whole_table(fn), schema)
     if partial_schema is None:
         raise ValueError("partial_schema is required with partial")
-    summaries = source.mapInArrow(_partition_summaries(partial), partial_schema)
+    summaries = source.mapInArrow(_partition_summaries(partial, chunk_rows), partial_schema)
     by_key = summaries.repartition(key).sortWithinPartitions(key)
     return by_key.mapInArrow(_keyed_runs(key, fn), schema)
 
@@ -113,11 +114,24 @@ def _keyed_runs(key: str, fn):
     return run
 
 
-def _partition_summaries(partial):
+def _partition_summaries(partial, chunk_rows: int):
+    """Apply ``partial`` to runs of about ``chunk_rows`` rows of a partition.
+
+    Python memory stays bounded by the chunk, and a key gets one summary per
+    chunk rather than one per Arrow batch.
+    """
     def run(batches):
-        rows = [b for b in batches if b.num_rows > 0]
-        if rows:
-            yield from partial(pa.Table.from_batches(rows)).to_batches()
+        pending, size = [], 0
+        for batch in batches:
+            if batch.num_rows == 0:
+                continue
+            pending.append(batch)
+            size += batch.num_rows
+            if size >= chunk_rows:
+                yield from partial(pa.Table.from_batches(pending)).to_batches()
+                pending, size = [], 0
+        if pending:
+            yield from partial(pa.Table.from_batches(pending)).to_batches()
     return run
 
 
