@@ -1,6 +1,6 @@
 """Run a job from the command line and write its result as Parquet.
 
-    spark-submit --py-files rowcraft.zip -m rowcraft.cli run customer_totals \\
+    spark-submit --py-files rowcraft.zip rowcraft/cli.py run customer_totals \\
         --data s3a://bucket/shop --out s3a://bucket/results/customer_totals
 
     python -m rowcraft.cli list
