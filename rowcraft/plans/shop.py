@@ -64,7 +64,7 @@ def customer_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     The table lives under the session's shared work folder; the returned
     DataFrame reads it back, so later steps do not recompute the aggregate.
     """
-    path = result_path(spark, "customer_totals")
+    path = result_path(spark, "customer_totals", data_dir)
     customer_totals(load_table(spark, data_dir, "order_lines")).write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 

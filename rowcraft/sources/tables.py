@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -37,6 +38,12 @@ def work_dir(spark: SparkSession) -> str:
     return spark.sparkContext.getCheckpointDir() or folder
 
 
-def result_path(spark: SparkSession, name: str) -> str:
-    """Location of the written result table ``name`` under the work folder."""
-    return os.path.join(work_dir(spark), "tables", name)
+def result_path(spark: SparkSession, name: str, source: str = "") -> str:
+    """Location of the written result table ``name`` computed from ``source``.
+
+    The folder is named after the job and its input folder, so rerunning a
+    job on the same input replaces its table whole while results computed
+    from other inputs stay readable.
+    """
+    tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
+    return os.path.join(work_dir(spark), "tables", f"{name}-{tag}")

@@ -58,3 +58,9 @@ def test_totals_independent_of_partitioning(spark, sf0001):
     a = rows_of_df(shop.customer_totals(lines))
     b = rows_of_df(shop.customer_totals(lines.repartition(3)))
     assert_same_rows(a, b)
+
+
+def test_customer_totals_tables_of_different_inputs_coexist(spark, sf0001, sf001):
+    small = shop.customer_totals_job(spark, sf0001)
+    larger = shop.customer_totals_job(spark, sf001)
+    assert small.count() < larger.count()
