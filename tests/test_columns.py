@@ -142,3 +142,18 @@ def test_upper_full_case_mapping(spark):
 def test_filters_has_elements(spark):
     df = spark.createDataFrame([([1],), ([],), (None,), ([None],)], "a array<bigint>")
     assert df.where(filters.has_elements("a")).count() == 2
+
+
+def test_arg_max_ties_do_not_depend_on_partitioning(spark):
+    from rowcraft.plans import stores
+    # made-up store records: two locations of equal length, repeated rows, a missing location
+    rows = [("Ohio", "Ashby", "a", 1.0, 2.0), ("Utah", "Dover", "b", None, 1.0), ("Iowa", "Dover", "c", 3.0, 4.0),
+            ("Iowa", "Dover", "c", 3.0, 4.0), ("Ohio", None, "d", 0.0, 0.0), ("Alaska", "Ashby", None, 5.0, 6.0)]
+    schema = "state string, location string, address string, latitude double, longitude double"
+    winners = set()
+    for parts in (1, 3, 7):
+        df = spark.createDataFrame(rows, schema).repartition(parts)
+        winners.add(tuple(stores.longest_location(df).first()))
+    assert winners == {("Alaska", "Ashby", None, 5.0, 6.0)}
+    at = spark.createDataFrame(rows, schema).repartition(4)
+    assert sorted(r.state for r in stores.stores_at_longest(at).collect()) == ["Alaska", "Ohio"]
