@@ -59,11 +59,12 @@ def _ddl(schema: StructType, corrupt: bool) -> str:
 def parse_csv_lines(lines: DataFrame, schema: StructType, *, line_col: str = "line",
                     header: Sequence[str] | None = None, header_ignore_case: bool = False,
                     null_value: str | None = None, mode: str = "permissive", sep: str = ",",
-                    keep: Sequence[str] = (), keep_corrupt: bool = False) -> DataFrame:
+                    escape: str = '"', keep: Sequence[str] = (), keep_corrupt: bool = False) -> DataFrame:
     """Parse each non-blank, non-header line into one record of ``schema`` (fields by position).
 
-    Separator ``sep``, double-quote quoting, an empty field is null, and
-    ``null_value`` (if given) is read as null too. A record is malformed when it
+    Separator ``sep``, double-quote quoting with a doubled quote standing for a
+    quote inside a quoted field (``escape``, as in RFC 4180), an empty field
+    (quoted or not) is null, and ``null_value`` (if given) is read as null too. A record is malformed when it
     has a different number of fields than the schema or a non-empty field that
     does not parse as its type. ``mode`` decides what happens to it:
     ``permissive`` keeps it (unreadable fields null), ``drop_malformed`` drops
@@ -76,7 +77,7 @@ def parse_csv_lines(lines: DataFrame, schema: StructType, *, line_col: str = "li
     usable = ~is_blank(text)
     if header is not None:
         usable = usable & ~is_header(text, header, sep, header_ignore_case)
-    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "sep": sep}
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "sep": sep, "escape": escape}
     if null_value is not None:
         options["nullValue"] = null_value
     record = F.from_csv(text, _ddl(schema, corrupt=True), options)
@@ -89,8 +90,9 @@ def parse_csv_lines(lines: DataFrame, schema: StructType, *, line_col: str = "li
         parsed = parsed.where(F.when(F.col(CORRUPT).isNotNull(),
                                      F.raise_error(F.concat(F.lit("malformed record: "), F.col(CORRUPT))))
                               .otherwise(F.lit(True)))
-    names = list(keep) + [f.name for f in schema.fields] + ([CORRUPT] if keep_corrupt else [])
-    return parsed.select(*names)
+    fields = [F.nullif(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, StringType)
+              else F.col(f.name) for f in schema.fields]
+    return parsed.select(*[F.col(c) for c in keep], *fields, *([F.col(CORRUPT)] if keep_corrupt else []))
 
 
 def all_strings(names: Sequence[str]) -> StructType:

@@ -130,3 +130,9 @@ def test_file_readers(spark, tmp_path):
     listings = files.read_json_files(spark, str(tmp_path / "listings.json"), restaurants.RESTAURANT_SCHEMA,
                                      mode="drop_malformed")
     assert sorted(r.name for r in listings.collect()) == ["Aé", "C"]
+
+
+def test_quoted_fields_with_doubled_quotes(spark):
+    rows = feed(spark, ['Ohio,Ashby,"12 ""Old"" Mill Rd, OH",1.0,2.0', 'Ohio,"Ash, by","",3.0,4.0'])
+    got = sorted(rows_of_df(stores.typed_records(rows)), key=repr)
+    assert got == [("Ohio", "Ash, by", None, 3.0, 4.0), ("Ohio", "Ashby", '12 "Old" Mill Rd, OH', 1.0, 2.0)]
