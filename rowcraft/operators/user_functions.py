@@ -194,3 +194,47 @@ def map_partitions_indexed(df: DataFrame, fn: Callable[[int, Iterator[pa.RecordB
     ship_package(df.sparkSession)
     return df.mapInArrow(run, schema)
 
+
+
+def _struct_schema(df: DataFrame, schema: StructType | str) -> StructType:
+    if isinstance(schema, StructType):
+        return schema
+    return df.sparkSession.createDataFrame([], schema).schema
+
+
+def map_each_row(df: DataFrame, fn: Callable[[dict], dict], schema: StructType | str) -> DataFrame:
+    """Apply ``fn`` to every row given as a dict; it returns one dict per row.
+
+    For functions written per record. Each row costs a Python call, so prefer
+    ``map_rows`` with a function over whole Arrow batches where one can be written.
+    """
+    from pyspark.sql.pandas.types import to_arrow_schema
+    arrow_schema = to_arrow_schema(_struct_schema(df, schema))
+
+    def per_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([fn(row) for row in batch.to_pylist()], schema=arrow_schema)
+
+    return map_rows(df, per_batch, schema)
+
+
+def filter_each_row(df: DataFrame, predicate: Callable[[dict], bool], columns: Sequence[str]) -> DataFrame:
+    """Keep rows for which ``predicate(row as dict of columns)`` is true (a Python call per row)."""
+    def per_batch(rows: pa.StructArray) -> pa.Array:
+        return pa.array([bool(predicate(row)) for row in rows.to_pylist()], pa.bool_())
+
+    return filter_rows(df, per_batch, columns)
+
+
+def reduce_each_row(df: DataFrame, to_value: Callable[[dict], Any], combine: Callable[[Any, Any], Any],
+                    to_row: Callable[[Any], dict], schema: StructType | str,
+                    columns: Sequence[str] | None = None) -> DataFrame:
+    """Fold the table row by row: ``to_value`` maps a row to a value, ``combine`` merges two
+    values (associative and commutative). Partitions fold in parallel as in ``reduce_rows``."""
+    def lift(batch: pa.RecordBatch):
+        acc = None
+        for row in batch.to_pylist():
+            value = to_value(row)
+            acc = value if acc is None else combine(acc, value)
+        return acc
+
+    return reduce_rows(df, lift, combine, to_row, _struct_schema(df, schema), columns)

@@ -89,3 +89,34 @@ def test_arrow_functions_see_nulls_not_nan(spark):
     def nulls_seen(rows: pa.StructArray) -> pa.Array:
         return pc.is_null(rows.field("v"))
     assert user_functions.filter_rows(df, nulls_seen, ["v"]).count() == 1
+
+
+def test_per_row_variants_equal_native(spark):
+    from decimal import Decimal
+    df = lines(spark)
+
+    def amount(row):
+        q, p = row["quantity"], row["price_each"]
+        return {"order_id": row["order_id"], "amount": None if q is None or p is None else float(q) * p}
+    mapped = user_functions.map_each_row(df.select("order_id", "quantity", "price_each"), amount,
+                                         "order_id bigint, amount double")
+    native = df.select("order_id", line_amount("quantity", "price_each").alias("amount"))
+    assert_same_rows(rows_of_df(mapped), rows_of_df(native))
+
+    kept = user_functions.filter_each_row(df, lambda r: (r["quantity"] or 0) > 2, ["quantity"])
+    assert_same_rows(rows_of_df(kept), rows_of_df(df.where(F.coalesce("quantity", F.lit(0)) > 2)))
+
+    def cents(row):
+        q, p = row["quantity"], row["price_each"]
+        money = None if q is None or p is None else q * round(p * 100)
+        return (money, q)
+
+    def add(a, b):
+        return tuple(y if x is None else x if y is None else x + y for x, y in zip(a, b))
+
+    def as_row(total):
+        return {"total_price": None if total[0] is None else float(Decimal(total[0]) / 100),
+                "total_quantity": total[1]}
+    reduced = user_functions.reduce_each_row(df, cents, add, as_row, "total_price double, total_quantity bigint",
+                                             columns=["quantity", "price_each"])
+    assert_same_rows(rows_of_df(reduced), rows_of_df(shop.order_grand_totals(df)))
