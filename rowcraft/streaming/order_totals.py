@@ -71,21 +71,62 @@ def start_customer_totals(lines: DataFrame, result: str, checkpoint: str, *,
     return _writer(running, checkpoint, available_now).outputMode("update").foreachBatch(write_batch).start()
 
 
-def read_customer_totals(spark: SparkSession, result: str) -> DataFrame:
-    """Current rounded total per customer: each customer's row from its latest batch."""
-    schema = StructType([StructField("customer_id", LongType()),
-                         StructField("exact_total", DecimalType(38, 2)),
-                         StructField("batch_id", LongType())])
-    updates = os.path.join(result, _UPDATES)
+_SNAPSHOTS = "snapshots"
+_CHANGE_SCHEMA = StructType([StructField("customer_id", LongType()),
+                             StructField("exact_total", DecimalType(38, 2)),
+                             StructField("batch_id", LongType())])
+
+
+def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     try:
-        changes = spark.read.parquet(updates)
+        return spark.read.parquet(path)
     except AnalysisException:
-        # No batch has written the table yet: no customer has a total.
-        return spark.createDataFrame([], schema).select(
-            "customer_id", F.lit(None).cast("double").alias("price_total"))
-    latest = changes.groupBy("customer_id").agg(
-        F.max_by(F.col("exact_total"), F.col("batch_id")).alias("exact_total"))
-    return latest.select("customer_id", whole_amount_as_double(F.col("exact_total")).alias("price_total"))
+        # Nothing has been written there yet.
+        return spark.createDataFrame([], schema)
+
+
+def _latest_exact(spark: SparkSession, result: str) -> DataFrame:
+    """(customer_id, exact_total, batch_id): each customer's newest exact total.
+
+    Reads the newest snapshot (if any) and only the batches after it; the
+    batch filter prunes partitions, and the snapshot id is a scalar subquery.
+    """
+    snapshots = _read_or_empty(spark, os.path.join(result, _SNAPSHOTS),
+                               StructType(_CHANGE_SCHEMA.fields + [StructField("upto", LongType())]))
+    newest = snapshots.select(F.coalesce(F.max("upto"), F.lit(-1))).scalar()
+    base = snapshots.where(F.col("upto") == newest).select("customer_id", "exact_total", "batch_id")
+    changes = _read_or_empty(spark, os.path.join(result, _UPDATES), _CHANGE_SCHEMA)
+    later = changes.where(F.col("batch_id") > newest).select("customer_id", "exact_total", "batch_id")
+    return (base.unionByName(later).groupBy("customer_id")
+            .agg(F.max_by(F.col("exact_total"), F.col("batch_id")).alias("exact_total"),
+                 F.max("batch_id").alias("batch_id")))
+
+
+def read_customer_totals(spark: SparkSession, result: str) -> DataFrame:
+    """Current rounded total per customer: each customer's row from its latest batch."""
+    return _latest_exact(spark, result).select(
+        "customer_id", whole_amount_as_double(F.col("exact_total")).alias("price_total"))
+
+
+def compact_customer_totals(spark: SparkSession, result: str) -> int | None:
+    """Write a snapshot of every customer's current exact total; returns its batch id.
+
+    Later reads start from the newest snapshot and skip the batches it covers,
+    so reading stays proportional to the customers plus the batches since the
+    last compaction. With no batch since the newest snapshot nothing is
+    written. Older batches and snapshots are left in place for the table's
+    retention policy to remove.
+    """
+    latest = _latest_exact(spark, result)
+    upto = latest.agg(F.max("batch_id")).first()[0]
+    if upto is None:
+        return None
+    target = os.path.join(result, _SNAPSHOTS, f"upto={upto}")
+    snapshots = _read_or_empty(spark, os.path.join(result, _SNAPSHOTS),
+                               StructType(_CHANGE_SCHEMA.fields + [StructField("upto", LongType())]))
+    if snapshots.where(F.col("upto") == upto).limit(1).count() == 0:
+        latest.write.mode("overwrite").parquet(target)
+    return upto
 
 
 _MICROS_PER_DAY = 86_400_000_000
