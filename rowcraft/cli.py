@@ -18,6 +18,7 @@ import inspect
 import pkgutil
 from collections.abc import Callable
 
+from pyspark import SparkConf
 from pyspark.sql import DataFrame, SparkSession
 
 import rowcraft.plans
@@ -50,7 +51,11 @@ def main(argv: list[str] | None = None) -> None:
         return
     if args.job not in available:
         parser.error(f"unknown job {args.job!r}; see 'list'")
-    spark = SparkSession.builder.appName(f"rowcraft-{args.job}").getOrCreate()
+    builder = SparkSession.builder.appName(f"rowcraft-{args.job}")
+    if not SparkConf().contains("spark.ui.enabled"):
+        # A batch run needs no web UI; a submitter who wants it sets spark.ui.enabled.
+        builder = builder.config("spark.ui.enabled", "false")
+    spark = builder.getOrCreate()
     try:
         available[args.job](spark, args.data).write.mode("overwrite").parquet(args.out)
     finally:
