@@ -14,6 +14,7 @@ def feed(spark, lines, source="f1.csv"):
 
 
 def test_bike_records_drop_malformed(spark):
+    # made-up rental lines, some deliberately damaged
     rows = feed(spark, [
         BIKE_HEADER_LINE,
         "01/02/2023,5,ST-1,100,-1.5,40,1.2,Winter,No Holiday,Yes",
@@ -35,6 +36,7 @@ def test_bike_records_drop_malformed(spark):
 
 
 def test_store_records_quotes_nulls_headers(spark):
+    # made-up store lines with headers, quotes, short records and blanks
     rows = feed(spark, [
         "state,location,address,latitude,longitude",
         'Maine,Ashby,"1 Main Rd, MA 1 US",28.5,-80.25\r',
@@ -63,6 +65,7 @@ def test_store_infer_types(spark):
 
 
 def test_lines_by_state_types_or_fails(spark):
+    # made-up store lines; the second set has a comma inside an address on purpose
     good = feed(spark, ["state,location,address,latitude,longitude",
                         "Alabama,Ashby,AL 1 US, 28.5 ,-80.25\r", "Ohio,X,\"a, b\",n/a,1"])
     assert rows_of_df(stores.lines_by_state(good, "Alabama")) == [("Alabama", "Ashby", "AL 1 US", 28.5, -80.25)]
@@ -133,6 +136,7 @@ def test_file_readers(spark, tmp_path):
 
 
 def test_quoted_fields_with_doubled_quotes(spark):
+    # made-up store lines with quotes inside quoted fields
     rows = feed(spark, ['Ohio,Ashby,"12 ""Old"" Mill Rd, OH",1.0,2.0', 'Ohio,"Ash, by","",3.0,4.0'])
     got = sorted(rows_of_df(stores.typed_records(rows)), key=repr)
     assert got == [("Ohio", "Ash, by", None, 3.0, 4.0), ("Ohio", "Ashby", '12 "Old" Mill Rd, OH', 1.0, 2.0)]
