@@ -22,7 +22,8 @@ JOBS = [
     restaurants.restaurant_parse_fail_fast_job, restaurants.restaurant_ratings_flat_job,
     shop.order_grand_totals_job, shop.customer_totals_job, shop.customer_order_groups_job,
     shop.approx_distinct_customers_job, shop.repartition_rows_job, shop.partition_profile_job,
-    shoppers.shopper_order_join_job, shoppers.sales_lines_job, shoppers.sales_lines_all_shoppers_job,
+    shoppers.shopper_order_join_job, shoppers.shopper_order_pairs_job, shoppers.sales_lines_job,
+    shoppers.sales_lines_all_shoppers_job,
     shoppers.shopper_spend_job, shoppers.shoppers_with_orders_job, shoppers.shopper_order_checks_job,
     shoppers.shopper_records_packed_job, stores.store_records_typed_job, stores.store_records_strings_job,
     stores.store_records_infer_job, stores.store_lines_by_state_job, stores.store_locations_distinct_job,
