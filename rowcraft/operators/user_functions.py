@@ -147,7 +147,7 @@ def reduce_rows(df: DataFrame, lift: Callable[[pa.RecordBatch], Any],
     are then moved to one task and folded. An empty table gives no row.
     """
     source = df.select(*columns) if columns else df
-    out_schema = schema if isinstance(schema, StructType) else None
+    out_schema = _struct_schema(df, schema)
     partial_schema = "partial binary"
 
     def fold_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,18 +170,13 @@ def reduce_rows(df: DataFrame, lift: Callable[[pa.RecordBatch], Any],
                 acc = part if acc is None else combine(acc, part)
         if acc is not None:
             row = to_row(acc)
-            yield pa.RecordBatch.from_pylist([row], schema=_arrow_schema(out_schema))
+            yield pa.RecordBatch.from_pylist([row], schema=arrow_schema)
 
+    from pyspark.sql.pandas.types import to_arrow_schema
+    arrow_schema = to_arrow_schema(out_schema)
     ship_package(df.sparkSession)
     partials = source.mapInArrow(fold_partition, partial_schema)
-    return partials.repartition(1).mapInArrow(fold_partials, schema)
-
-
-def _arrow_schema(schema: StructType | None):
-    if schema is None:
-        return None
-    from pyspark.sql.pandas.types import to_arrow_schema
-    return to_arrow_schema(schema)
+    return partials.repartition(1).mapInArrow(fold_partials, out_schema)
 
 
 def map_partitions_indexed(df: DataFrame, fn: Callable[[int, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],

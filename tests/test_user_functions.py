@@ -120,3 +120,10 @@ def test_per_row_variants_equal_native(spark):
     reduced = user_functions.reduce_each_row(df, cents, add, as_row, "total_price double, total_quantity bigint",
                                              columns=["quantity", "price_each"])
     assert_same_rows(rows_of_df(reduced), rows_of_df(shop.order_grand_totals(df)))
+
+
+def test_reduce_rows_with_text_schema_and_missing_values(spark):
+    df = spark.createDataFrame([(None, 1.5), (None, None)], "quantity int, price_each double")
+    reduced = user_functions.reduce_rows(df, shop.grand_totals_lift, shop.grand_totals_combine,
+                                         shop.grand_totals_row, "total_price double, total_quantity bigint")
+    assert rows_of_df(reduced) == [(None, None)]
