@@ -47,7 +47,7 @@ WITH lines AS (
   SELECT regexp_replace(line, '\\r$', '') AS t FROM bike_feed),
 fields AS (
   SELECT string_split(t, ',') AS p FROM lines
-  WHERE trim(t) <> '' AND t <> '{",".join(BIKE_HEADER)}')
+  WHERE NOT regexp_full_match(t, '\\s*') AND t <> '{",".join(BIKE_HEADER)}')
 SELECT nullif(p[1], '') AS "Date", CAST(nullif(p[2], '') AS INTEGER) AS "Hour",
        nullif(p[3], '') AS "STATION", CAST(nullif(p[4], '') AS INTEGER) AS "RENTED_BIKE_COUNT",
        CAST(nullif(p[5], '') AS DOUBLE) AS "TEMPERATURE", CAST(nullif(p[6], '') AS INTEGER) AS "HUMIDITY",

@@ -36,7 +36,8 @@ def line_text(line: Column) -> Column:
 
 
 def is_blank(text: Column) -> Column:
-    return F.trim(text) == F.lit("")
+    """True for an empty line or one of white space only."""
+    return text.rlike(r"^\s*$")
 
 
 def is_header(text: Column, names: Sequence[str], sep: str = ",", ignore_case: bool = False) -> Column:
