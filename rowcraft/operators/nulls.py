@@ -11,7 +11,7 @@ from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType, StringType
+from pyspark.sql.types import BooleanType, DoubleType, FloatType, NumericType, StringType
 
 _FLOATING = (DoubleType, FloatType)
 
@@ -34,7 +34,7 @@ def drop_incomplete_rows(df: DataFrame) -> DataFrame:
 
 def _fits(value: Any, data_type) -> bool:
     if isinstance(value, bool):
-        return False
+        return isinstance(data_type, BooleanType)
     if isinstance(value, str):
         return isinstance(data_type, StringType)
     if isinstance(value, (int, float)):

@@ -157,3 +157,9 @@ def test_arg_max_ties_do_not_depend_on_partitioning(spark):
     assert winners == {("Alaska", "Ashby", None, 5.0, 6.0)}
     at = spark.createDataFrame(rows, schema).repartition(4)
     assert sorted(r.state for r in stores.stores_at_longest(at).collect()) == ["Alaska", "Ohio"]
+
+
+def test_fill_nulls_by_value_type(spark):
+    df = spark.createDataFrame([(None, None, None)], "flag boolean, n int, t string")
+    assert nulls.fill_nulls(df, True, ["flag", "n", "t"]).first().asDict() == {"flag": True, "n": None, "t": None}
+    assert nulls.fill_nulls(df, 7, ["flag", "n", "t"]).first().asDict() == {"flag": None, "n": 7, "t": None}
