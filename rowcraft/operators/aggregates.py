@@ -87,3 +87,50 @@ def arg_max(df: DataFrame, rank: Column, ties: Sequence[Column]) -> DataFrame:
     return (df.where(rank.isNotNull())
             .orderBy(rank.desc(), *[t.asc_nulls_first() for t in ties])
             .limit(1))
+
+
+def collect_sorted_pages(df: DataFrame, key: str, fields: Sequence[str], page_size: int,
+                         out: str, count_out: str, partitions: int | None = None) -> DataFrame:
+    """Every row of each key in sort order, cut into pages of at most ``page_size`` rows.
+
+    Output: ``key``, ``page`` (0, 1, ... per key), ``count_out`` (rows on the
+    page) and ``out`` (the page's rows as sorted records; sort by ``fields``,
+    nulls first). Concatenating a key's pages in page order gives the key's
+    whole sorted list.
+
+    No key is gathered in one task. The rows are range-partitioned on the key
+    and the sort fields, so a key with a large share of the rows spans many
+    partitions in order; that layout is checkpointed (written once to the
+    session's checkpoint folder) so every later step sees the same partition
+    of every row. Each row's rank within its key is its position inside its
+    partition plus the number of rows of the key in earlier partitions, taken
+    from a table of counts per (key, partition) that is small (about one row
+    per key and partition). Pages are then collected in parallel.
+    """
+    from pyspark.sql import Window
+
+    from rowcraft.sources.tables import work_dir
+
+    work_dir(df.sparkSession)
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    sort_fields = [F.col(f).asc_nulls_first() for f in fields]
+    spread = (df.select(key, *fields)
+              .repartitionByRange(n, F.col(key).asc_nulls_first(), *sort_fields)
+              .select("*", F.spark_partition_id().alias("_part"),
+                      F.col(key).isNull().alias("_knull"))
+              .checkpoint())
+    group = ["_knull", key, "_part"]
+    local = spread.withColumn(
+        "_local", F.row_number().over(Window.partitionBy(*group).orderBy(*sort_fields)) - 1)
+    counts = spread.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
+    earlier = Window.partitionBy("_knull", key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(*group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
+    matches = [local["_knull"] == offsets["_knull"], local["_part"] == offsets["_part"],
+               local[key].eqNullSafe(offsets[key])]
+    ranked = local.join(offsets, matches[0] & matches[1] & matches[2]).select(
+        local[key].alias(key), *[local[f] for f in fields],
+        F.floor((F.col("_offset") + F.col("_local")) / F.lit(page_size)).cast("int").alias("page"))
+    record = F.struct(*[F.col(f) for f in fields])
+    return (ranked.groupBy(key, "page")
+            .agg(F.sort_array(F.collect_list(record)).alias(out))
+            .select(key, "page", F.size(out).cast("bigint").alias(count_out), out))

@@ -90,6 +90,43 @@ def customer_order_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return customer_order_groups(load_table(spark, data_dir, "order_lines"))
 
 
+# Lines per page of a customer's sorted order lines.
+ORDER_PAGE_SIZE = 1000
+
+# Each customer's lines in sort order, page by page (pages of ORDER_PAGE_SIZE lines).
+CUSTOMER_ORDER_PAGES_SQL = f"""
+WITH ranked AS (
+  SELECT customer_id, order_id, product, quantity, price_each, ordered_at,
+         row_number() OVER (PARTITION BY customer_id
+                            ORDER BY order_id ASC NULLS FIRST, product ASC NULLS FIRST,
+                                     quantity ASC NULLS FIRST, price_each ASC NULLS FIRST,
+                                     ordered_at ASC NULLS FIRST) - 1 AS rnk
+  FROM order_lines)
+SELECT customer_id, CAST(rnk // {ORDER_PAGE_SIZE} AS INTEGER) AS page, CAST(count(*) AS BIGINT) AS n_lines,
+       list({{'order_id': order_id, 'product': product, 'quantity': quantity,
+              'price_each': price_each, 'ordered_at': ordered_at}}
+            ORDER BY order_id ASC NULLS FIRST, product ASC NULLS FIRST, quantity ASC NULLS FIRST,
+                     price_each ASC NULLS FIRST, ordered_at ASC NULLS FIRST) AS lines
+FROM ranked
+GROUP BY 1, 2
+"""
+
+
+def customer_order_pages(order_lines: DataFrame, page_size: int = ORDER_PAGE_SIZE) -> DataFrame:
+    """Each customer's lines sorted as in ``customer_order_groups``, in pages of ``page_size``.
+
+    The scalable form of the per-customer list: a customer with a large share
+    of all lines spans many pages, built in many tasks.
+    """
+    return aggregates.collect_sorted_pages(
+        order_lines, "customer_id", ["order_id", "product", "quantity", "price_each", "ordered_at"],
+        page_size, out="lines", count_out="n_lines")
+
+
+def customer_order_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return customer_order_pages(load_table(spark, data_dir, "order_lines"))
+
+
 def approx_distinct_customers(order_lines: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated number of distinct non-null customers, from a fixed-size sketch.
 

@@ -21,6 +21,7 @@ JOBS = [
     restaurants.restaurant_parse_permissive_job, restaurants.restaurant_parse_drop_malformed_job,
     restaurants.restaurant_parse_fail_fast_job, restaurants.restaurant_ratings_flat_job,
     shop.order_grand_totals_job, shop.customer_totals_job, shop.customer_order_groups_job,
+    shop.customer_order_pages_job,
     shop.approx_distinct_customers_job, shop.repartition_rows_job, shop.partition_profile_job,
     shoppers.shopper_order_join_job, shoppers.shopper_order_pairs_job, shoppers.sales_lines_job,
     shoppers.sales_lines_all_shoppers_job,

@@ -64,3 +64,26 @@ def test_customer_totals_tables_of_different_inputs_coexist(spark, sf0001, sf001
     small = shop.customer_totals_job(spark, sf0001)
     larger = shop.customer_totals_job(spark, sf001)
     assert small.count() < larger.count()
+
+
+def test_collect_sorted_pages_equals_brute_force(spark):
+    import random
+
+    from rowcraft.operators.aggregates import collect_sorted_pages
+    rnd = random.Random(7)
+    # made-up rows: one hot key, a null key, repeated rows and null fields
+    rows = [(1, rnd.randint(0, 30), rnd.choice(["a", "b", None])) for _ in range(120)]
+    rows += [(k, rnd.randint(0, 5), "c") for k in (2, 3, None) for _ in range(4)]
+    rows += rows[:10]
+    df = spark.createDataFrame(rows, "k bigint, x int, s string")
+    pages = collect_sorted_pages(df, "k", ["x", "s"], page_size=7, out="items", count_out="n", partitions=5)
+    got = {(r.k, r.page): [tuple(i) for i in r["items"]] for r in pages.collect()}
+
+    def order(item):
+        return tuple((v is not None, v) for v in item)
+    expected = {}
+    for key in {r[0] for r in rows}:
+        items = sorted([(x, s) for k, x, s in rows if k == key], key=order)
+        for start in range(0, len(items), 7):
+            expected[(key, start // 7)] = items[start:start + 7]
+    assert got == expected
