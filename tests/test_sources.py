@@ -140,3 +140,15 @@ def test_quoted_fields_with_doubled_quotes(spark):
     rows = feed(spark, ['Ohio,Ashby,"12 ""Old"" Mill Rd, OH",1.0,2.0', 'Ohio,"Ash, by","",3.0,4.0'])
     got = sorted(rows_of_df(stores.typed_records(rows)), key=repr)
     assert got == [("Ohio", "Ash, by", None, 3.0, 4.0), ("Ohio", "Ashby", '12 "Old" Mill Rd, OH', 1.0, 2.0)]
+
+
+def test_json_infer_agrees_with_declared_schema(spark, sf001):
+    inferred = restaurants.restaurant_json_infer_job(spark, sf001)
+    declared = restaurants.restaurant_json_schema_job(spark, sf001)
+    fields = {f.name: f.dataType.simpleString() for f in inferred.schema.fields}
+    # costs are numbers on most lines and quoted text on some, so they infer as text
+    assert fields["average_cost_for_two"] == "string" and fields["res_id"] == "bigint"
+    assert fields["user_rating"].startswith("struct<aggregate_rating:string")
+    text = ["name", "cuisines", "url", "menu_url"]
+    assert inferred.count() == declared.count()
+    assert sorted(rows_of_df(inferred.select(*text)), key=repr) == sorted(rows_of_df(declared.select(*text)), key=repr)
