@@ -26,7 +26,8 @@ def above_with_default(column: str, default: float, threshold: float) -> Column:
         F.coalesce(c, F.lit(default)) > F.lit(threshold)), F.lit(False))
 
 
-def is_missing(column: str) -> Column:
+def is_null(column: str) -> Column:
+    """True when the value is null (an empty or blank text is a value)."""
     return F.col(column).isNull()
 
 

@@ -109,7 +109,7 @@ def people_rating_above_default_job(spark: SparkSession, data_dir: str) -> DataF
 
 
 def people_missing_birthday_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _people(spark, data_dir).where(filters.is_missing("birthday"))
+    return _people(spark, data_dir).where(filters.is_null("birthday"))
 
 
 def by_birth_desc(people: DataFrame, nulls_first: bool) -> DataFrame:

@@ -29,6 +29,7 @@ JOBS = [
     shoppers.shopper_records_packed_job, stores.store_records_typed_job, stores.store_records_strings_job,
     stores.store_records_infer_job, stores.store_lines_by_state_job, stores.store_locations_distinct_job,
     stores.store_longest_location_job, stores.stores_at_longest_location_job, stores.stores_by_location_job,
+    stores.stores_by_location_pages_job,
 ]
 USER_FUNCTION_JOBS = [
     shop.line_amounts_user_function_job, people.rating_filter_user_function_job,
