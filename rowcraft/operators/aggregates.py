@@ -117,20 +117,33 @@ def collect_sorted_pages(df: DataFrame, key: str, fields: Sequence[str], page_si
     spread = (df.select(key, *fields)
               .repartitionByRange(n, F.col(key).asc_nulls_first(), *sort_fields)
               .select("*", F.spark_partition_id().alias("_part"),
-                      F.col(key).isNull().alias("_knull"))
+                      F.col(key).isNull().alias("_knull"),
+                      _null_free(F.col(key), df.schema[key].dataType).alias("_kval"))
               .checkpoint())
-    group = ["_knull", key, "_part"]
+    # (_knull, _kval) tells every key apart, nulls included, with plain equality, so the
+    # ranking window and the join below share one partitioning of the rows.
+    group = ["_knull", "_kval", "_part"]
     local = spread.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*group).orderBy(*sort_fields)) - 1)
     counts = spread.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("_knull", key).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = Window.partitionBy("_knull", "_kval").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(*group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
-    matches = [local["_knull"] == offsets["_knull"], local["_part"] == offsets["_part"],
-               local[key].eqNullSafe(offsets[key])]
-    ranked = local.join(offsets, matches[0] & matches[1] & matches[2]).select(
-        local[key].alias(key), *[local[f] for f in fields],
+    ranked = local.join(offsets, group).select(
+        key, *fields,
         F.floor((F.col("_offset") + F.col("_local")) / F.lit(page_size)).cast("int").alias("page"))
     record = F.struct(*[F.col(f) for f in fields])
     return (ranked.groupBy(key, "page")
             .agg(F.sort_array(F.collect_list(record)).alias(out))
             .select(key, "page", F.size(out).cast("bigint").alias(count_out), out))
+
+
+def _null_free(column: Column, data_type) -> Column:
+    """The column with nulls replaced by a fixed value of its type (paired with an is-null flag)."""
+    from pyspark.sql.types import BooleanType, NumericType, StringType
+    if isinstance(data_type, NumericType):
+        return F.coalesce(column, F.lit(0).cast(data_type))
+    if isinstance(data_type, StringType):
+        return F.coalesce(column, F.lit(""))
+    if isinstance(data_type, BooleanType):
+        return F.coalesce(column, F.lit(False))
+    return F.coalesce(column.cast("string"), F.lit(""))
