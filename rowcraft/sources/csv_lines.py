@@ -31,8 +31,9 @@ MODES = ("permissive", "drop_malformed", "fail_fast")
 
 
 def line_text(line: Column) -> Column:
-    """The line without a trailing carriage return (part of a CRLF line ending)."""
-    return F.regexp_replace(line, "\r$", "")
+    """The line without a trailing carriage return (part of a CRLF line ending) and without a
+    byte-order mark at its start (which some tools write before a file's first line)."""
+    return F.regexp_replace(line, "^\ufeff|\r$", "")
 
 
 def is_blank(text: Column) -> Column:

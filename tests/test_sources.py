@@ -152,3 +152,14 @@ def test_json_infer_agrees_with_declared_schema(spark, sf001):
     text = ["name", "cuisines", "url", "menu_url"]
     assert inferred.count() == declared.count()
     assert sorted(rows_of_df(inferred.select(*text)), key=repr) == sorted(rows_of_df(declared.select(*text)), key=repr)
+
+
+def test_csv_files_with_byte_order_mark(spark, tmp_path):
+    from rowcraft.sources import files
+    folder = tmp_path / "bom"
+    folder.mkdir()
+    # made-up store file written with a byte-order mark and CRLF line endings
+    (folder / "a.csv").write_bytes("\ufeffstate,location,address,latitude,longitude\r\nMaine,Ashby,x,1.0,2.0\r\n"
+                                   .encode("utf-8"))
+    rows = rows_of_df(files.read_csv_files(spark, str(folder), stores.STORE_SCHEMA))
+    assert rows == [("Maine", "Ashby", "x", 1.0, 2.0)]
