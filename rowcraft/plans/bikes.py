@@ -44,7 +44,7 @@ _DBL = ("regexp_full_match({f}, '[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+)([eE][+-]?[0-9
 # Clean rental records: ten fields, every non-empty number field readable.
 BIKE_RECORDS_CLEAN_SQL = f"""
 WITH lines AS (
-  SELECT regexp_replace(line, '\\r$', '') AS t FROM bike_feed),
+  SELECT regexp_replace(line, '^\\x{{FEFF}}|\\r$', '', 'g') AS t FROM bike_feed),
 fields AS (
   SELECT string_split(t, ',') AS p FROM lines
   WHERE NOT regexp_full_match(t, '\\s*') AND t <> '{",".join(BIKE_HEADER)}')
