@@ -22,20 +22,23 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def work_dir(spark: SparkSession) -> str:
     """Shared folder for checkpoints, streaming state and written result tables.
 
-    The cluster names it in ``spark.checkpoint.dir``. Only when the session has
-    none (a local run or a test) is a fresh local folder created and registered
-    as the checkpoint directory, so that later calls agree on it.
+    The cluster names it in ``spark.checkpoint.dir``; it is also registered as
+    the SparkContext's checkpoint directory for ``DataFrame.checkpoint``. Only
+    when the session has none (a local run or a test) is a fresh local folder
+    created and registered, so that later calls agree on it.
     """
-    conf = spark.sparkContext.getConf()
-    configured = conf.get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    current = sc.getCheckpointDir()
     if configured:
+        if not current:
+            sc.setCheckpointDir(configured)
         return configured
-    current = spark.sparkContext.getCheckpointDir()
     if current:
         return current
     folder = tempfile.mkdtemp(prefix="rowcraft-work-")
-    spark.sparkContext.setCheckpointDir(folder)
-    return spark.sparkContext.getCheckpointDir() or folder
+    sc.setCheckpointDir(folder)
+    return sc.getCheckpointDir() or folder
 
 
 def result_path(spark: SparkSession, name: str, source: str = "") -> str:
