@@ -10,12 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Decimal type of a two-decimal unit price; 16 integer digits leave room for any price.
-PRICE_DECIMAL = "decimal(18,2)"
-
-
 def as_money(price: Column | str, scale: int = 2) -> Column:
-    """A double price as an exact decimal with ``scale`` decimals."""
+    """A double price as an exact decimal with ``scale`` decimals (18 digits in all)."""
     return F.col(price).cast(f"decimal(18,{scale})") if isinstance(price, str) else price.cast(f"decimal(18,{scale})")
 
 

@@ -19,9 +19,6 @@ from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, St
 from rowcraft.operators import aggregates, partitions, user_functions
 from rowcraft.sources.tables import load_table, result_path
 
-ORDER_LINE_COLUMNS = ["order_id", "customer_id", "product", "quantity", "price_each",
-                      "ordered_at", "loaded_at"]
-
 # Rounded money per recorded customer: exact decimal sum, halves toward +infinity.
 CUSTOMER_TOTALS_SQL = """
 SELECT customer_id,
