@@ -10,9 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+
 def as_money(price: Column | str, scale: int = 2) -> Column:
     """A double price as an exact decimal with ``scale`` decimals (18 digits in all)."""
-    return F.col(price).cast(f"decimal(18,{scale})") if isinstance(price, str) else price.cast(f"decimal(18,{scale})")
+    value = F.col(price) if isinstance(price, str) else price
+    return value.cast(f"decimal(18,{scale})")
 
 
 def line_amount_exact(quantity: Column | str, price: Column | str, scale: int = 2) -> Column:
