@@ -126,7 +126,8 @@ def collect_sorted_pages(df: DataFrame, key: str, fields: Sequence[str], page_si
     local = spread.withColumn(
         "_local", F.row_number().over(Window.partitionBy(*group).orderBy(*sort_fields)) - 1)
     counts = spread.groupBy(*group).agg(F.count(F.lit(1)).alias("_n"))
-    earlier = Window.partitionBy("_knull", "_kval").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = (Window.partitionBy("_knull", "_kval").orderBy("_part")
+               .rowsBetween(Window.unboundedPreceding, -1))
     offsets = counts.select(*group, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_offset"))
     ranked = local.join(offsets, group).select(
         key, *fields,

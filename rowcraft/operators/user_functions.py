@@ -179,7 +179,8 @@ def reduce_rows(df: DataFrame, lift: Callable[[pa.RecordBatch], Any],
     return partials.repartition(1).mapInArrow(fold_partials, out_schema)
 
 
-def map_partitions_indexed(df: DataFrame, fn: Callable[[int, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
+def map_partitions_indexed(df: DataFrame,
+                           fn: Callable[[int, Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]],
                            schema: StructType | str) -> DataFrame:
     """Run ``fn(partition_index, batches)`` over each partition of ``df``."""
 

@@ -16,7 +16,8 @@ from rowcraft.sources.tables import load_table
 _COLUMNS = "l.link_id, l.link_key, l.source, l.target, v.id, v.value"
 
 LINK_JOIN_INNER_SQL = f"SELECT {_COLUMNS} FROM links l JOIN link_values v ON l.link_key = v.id"
-LINK_JOIN_FULL_OUTER_SQL = f"SELECT {_COLUMNS} FROM links l FULL OUTER JOIN link_values v ON l.link_key = v.id"
+LINK_JOIN_FULL_OUTER_SQL = (
+    f"SELECT {_COLUMNS} FROM links l FULL OUTER JOIN link_values v ON l.link_key = v.id")
 LINK_JOIN_LEFT_OUTER_SQL = f"SELECT {_COLUMNS} FROM links l LEFT JOIN link_values v ON l.link_key = v.id"
 LINK_JOIN_RIGHT_OUTER_SQL = f"SELECT {_COLUMNS} FROM links l RIGHT JOIN link_values v ON l.link_key = v.id"
 LINK_JOIN_LEFT_SEMI_SQL = """

@@ -28,7 +28,8 @@ def work_dir(spark: SparkSession) -> str:
     created and registered, so that later calls agree on it.
     """
     sc = spark.sparkContext
-    configured = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    key = "spark.checkpoint.dir"
+    configured = sc.getConf().get(key, None) or spark.conf.get(key, None)
     current = sc.getCheckpointDir()
     if configured:
         if not current:

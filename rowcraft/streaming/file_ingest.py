@@ -47,7 +47,10 @@ def start_csv_ingest(spark: SparkSession, landing: str, output: str, checkpoint:
               .outputMode("append"))
     if query_name:
         writer = writer.queryName(query_name)
-    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    else:
+        writer = writer.trigger(processingTime="10 seconds")
     return writer.start()
 
 

@@ -152,7 +152,8 @@ def start_daily_revenue(lines: DataFrame, output: str, checkpoint: str, *,
              .groupBy(F.window("event_time", "1 day").alias("day_window"))
              .agg(F.sum(line_amount_exact("quantity", "price_each")).cast("double").alias("revenue"),
                   F.count(F.lit(1)).alias("lines"))
-             .select(F.date_from_unix_date(F.floor(day_start / F.lit(_MICROS_PER_DAY)).cast("int")).alias("day"),
+             .select(F.date_from_unix_date(F.floor(day_start / F.lit(_MICROS_PER_DAY)).cast("int"))
+                     .alias("day"),
                      "revenue", "lines"))
     return (_writer(daily, checkpoint, available_now).outputMode("append")
             .format("parquet").option("path", output).start())
