@@ -163,3 +163,21 @@ def test_csv_files_with_byte_order_mark(spark, tmp_path):
                                    .encode("utf-8"))
     rows = rows_of_df(files.read_csv_files(spark, str(folder), stores.STORE_SCHEMA))
     assert rows == [("Maine", "Ashby", "x", 1.0, 2.0)]
+
+
+def test_json_text_fields_must_hold_strings(spark):
+    from rowcraft.sources.json_lines import parse_json_lines
+    # made-up listings: numbers and a boolean where text is declared, and a JSON null
+    lines = spark.createDataFrame([
+        (1, '{"name": 5, "cuisines": "Thai"}'),
+        (2, '{"name": "Ok", "user_rating": {"aggregate_rating": "4.0", "votes": 12}}'),
+        (3, '{"name": null, "url": true}'),
+        (4, '{"name": "Fine", "user_rating": {"votes": "3"}}'),
+    ], "line_id bigint, line string")
+    got = {r.line_id: r for r in parse_json_lines(lines, restaurants.RESTAURANT_SCHEMA, keep=["line_id"],
+                                                  keep_corrupt=True).collect()}
+    assert got[1]["name"] is None and got[1]["cuisines"] == "Thai" and got[1]["_corrupt_record"] is not None
+    assert got[2]["user_rating"]["votes"] is None and got[2]["user_rating"]["aggregate_rating"] == "4.0"
+    assert got[2]["_corrupt_record"] is not None
+    assert got[3]["name"] is None and got[3]["url"] is None and got[3]["_corrupt_record"] is not None
+    assert got[4]["_corrupt_record"] is None and got[4]["user_rating"]["votes"] == "3"
