@@ -15,3 +15,9 @@ def test_run_writes_result(spark, sf0001, tmp_path):
     cli.jobs()["order_grand_totals"](spark, sf0001).write.mode("overwrite").parquet(out)
     assert spark.read.parquet(out).collect() == expected
     assert os.path.isdir(out)
+
+
+def test_list_prints_every_job(capsys):
+    cli.main(["list"])
+    printed = capsys.readouterr().out.split()
+    assert printed == sorted(printed) and "customer_order_pages" in printed and "sales_lines" in printed
