@@ -36,6 +36,7 @@ def jobs() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and list the jobs or run one."""
     parser = argparse.ArgumentParser(prog="rowcraft")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list", help="list the job names")

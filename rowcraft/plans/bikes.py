@@ -105,6 +105,7 @@ def clean_records(feed: DataFrame) -> DataFrame:
 
 
 def bike_records_clean_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed rental records of ``bike_feed`` with malformed records dropped."""
     return clean_records(load_table(spark, data_dir, "bike_feed"))
 
 
@@ -115,6 +116,7 @@ def feed_profile(records: DataFrame) -> DataFrame:
 
 
 def bike_feed_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count of clean rental records and of their distinct HOLIDAY values."""
     return feed_profile(bike_records_clean_job(spark, data_dir))
 
 
@@ -125,6 +127,7 @@ def daily_totals(records: DataFrame) -> DataFrame:
 
 
 def bike_daily_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bikes rented per Date text of ``bike_feed``, in Date text order."""
     return daily_totals(bike_records_clean_job(spark, data_dir))
 
 
@@ -135,18 +138,22 @@ def first_days(records: DataFrame, k: int = 3) -> DataFrame:
 
 
 def bike_first_days_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The first three days of the daily rental totals."""
     return first_days(bike_records_clean_job(spark, data_dir), 3)
 
 
 def holiday_flag() -> F.Column:
+    """The HOLIDAY label as a flag: false for no holiday, true for a holiday, else null."""
     return two_label_flag(F.col("HOLIDAY"), NO_HOLIDAY_LABEL, HOLIDAY_LABEL)
 
 
 def holiday_flags(records: DataFrame) -> DataFrame:
+    """Date, Hour, STATION and HOLIDAY of each record with its holiday flag."""
     return records.select("Date", "Hour", "STATION", "HOLIDAY", holiday_flag().alias("is_holiday"))
 
 
 def bike_holiday_flags_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holiday flag of every clean rental record of ``bike_feed``."""
     return holiday_flags(bike_records_clean_job(spark, data_dir))
 
 
@@ -156,6 +163,7 @@ def column_shaping(records: DataFrame) -> DataFrame:
 
 
 def bike_column_shaping_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rental records with TEMPERATURE renamed Temp and Date and Hour dropped."""
     return column_shaping(bike_records_clean_job(spark, data_dir))
 
 
@@ -168,6 +176,7 @@ def holiday_daily_totals(records: DataFrame) -> DataFrame:
 
 
 def bike_holiday_daily_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records and bikes per Date and holiday flag of ``bike_feed``."""
     return holiday_daily_totals(bike_records_clean_job(spark, data_dir))
 
 
@@ -206,6 +215,7 @@ def holiday_lookup(records: DataFrame) -> DataFrame:
 
 
 def bike_holiday_lookup_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Holiday flags of ``bike_feed`` records from the literal label table."""
     return holiday_lookup(bike_records_clean_job(spark, data_dir))
 
 
@@ -230,4 +240,5 @@ def column_refs(records: DataFrame) -> DataFrame:
 
 
 def bike_column_refs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean rental records projected through each column-reference spelling."""
     return column_refs(bike_records_clean_job(spark, data_dir))

@@ -54,6 +54,7 @@ def cities_upper(channels: DataFrame) -> DataFrame:
 
 
 def channel_cities_upper_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Upper-cased city of every row of ``channels``."""
     return cities_upper(_channels(spark, data_dir))
 
 
@@ -70,6 +71,7 @@ def channel_ages(channels: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFrame:
 
 
 def channel_ages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Creation date and age in days of every row of ``channels``."""
     return channel_ages(_channels(spark, data_dir))
 
 
@@ -89,4 +91,5 @@ def records_with_age(channels: DataFrame, as_of: str = DEFAULT_AS_OF) -> DataFra
 
 
 def channel_records_with_age_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each ``channels`` row paired with the age records of its name."""
     return records_with_age(_channels(spark, data_dir))

@@ -36,30 +36,37 @@ def _sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
 
 
 def link_join(spark: SparkSession, data_dir: str, how: str) -> DataFrame:
+    """``links`` joined to ``link_values`` on link_key = id with the join type ``how``."""
     links, values = _sides(spark, data_dir)
     return key_join(links, values, "link_key", "id", how)
 
 
 def link_join_inner_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Inner join of ``links`` and ``link_values`` on link_key = id."""
     return link_join(spark, data_dir, "inner")
 
 
 def link_join_full_outer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Full outer join of ``links`` and ``link_values`` on link_key = id."""
     return link_join(spark, data_dir, "full_outer")
 
 
 def link_join_left_outer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Left outer join of ``links`` and ``link_values`` on link_key = id."""
     return link_join(spark, data_dir, "left_outer")
 
 
 def link_join_right_outer_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Right outer join of ``links`` and ``link_values`` on link_key = id."""
     return link_join(spark, data_dir, "right_outer")
 
 
 def link_join_left_semi_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``links`` rows with at least one value row, each once."""
     return link_join(spark, data_dir, "left_semi")
 
 
 def link_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Matching ``links`` and ``link_values`` rows as record pairs."""
     links, values = _sides(spark, data_dir)
     return pair_join(links, values, "link_key", "id", "inner")

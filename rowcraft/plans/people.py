@@ -93,22 +93,27 @@ def names_not(people: DataFrame, excluded: str = "Bob") -> DataFrame:
 
 
 def names_not_bob_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey names other than 'Bob', missing names kept."""
     return names_not(_people(spark, data_dir), "Bob")
 
 
 def people_conform_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The survey table bound to its declared record type."""
     return schema.conform(_people(spark, data_dir), SURVEY_RECORD)
 
 
 def rating_above_default(people: DataFrame, default: float = 0.0, threshold: float = 4.0) -> DataFrame:
+    """Rows whose rating, or ``default`` when missing, is above ``threshold`` (never NaN)."""
     return people.where(filters.above_with_default("customer_rating", default, threshold))
 
 
 def people_rating_above_default_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey rows whose rating (0.0 when missing) is above 4.0."""
     return rating_above_default(_people(spark, data_dir), 0.0, 4.0)
 
 
 def people_missing_birthday_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey rows without a birthday."""
     return _people(spark, data_dir).where(filters.is_null("birthday"))
 
 
@@ -125,18 +130,22 @@ def by_birth_desc(people: DataFrame, nulls_first: bool) -> DataFrame:
 
 
 def people_by_birth_desc_nulls_first_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey rows by date_of_birth text descending, missing first."""
     return by_birth_desc(_people(spark, data_dir), nulls_first=True)
 
 
 def people_by_birth_desc_nulls_last_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey rows by date_of_birth text descending, missing last."""
     return by_birth_desc(_people(spark, data_dir), nulls_first=False)
 
 
 def people_complete_rows_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey rows without a missing value (null or NaN) in any column."""
     return nulls.drop_incomplete_rows(_people(spark, data_dir))
 
 
 def people_fill_nulls_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey rows with missing birthday and date_of_birth texts set to 'n/a'."""
     return nulls.fill_nulls(_people(spark, data_dir), "n/a", ["birthday", "date_of_birth", "age"])
 
 
@@ -145,6 +154,7 @@ SURVEY_FILL_VALUES = {"birthday": "n/a", "date_of_birth": "Unknown", "age": 0, "
 
 
 def people_fill_by_column_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Survey rows with missing values filled per column."""
     return nulls.fill_nulls_by_column(_people(spark, data_dir), SURVEY_FILL_VALUES)
 
 
@@ -162,6 +172,7 @@ def null_functions(people: DataFrame) -> DataFrame:
 
 
 def people_null_functions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """First present date text per survey row, by the coalesce family."""
     return null_functions(_people(spark, data_dir))
 
 
@@ -178,4 +189,5 @@ def rating_predicate(rows: pa.StructArray, default: float = 0.0, threshold: floa
 
 
 def rating_filter_user_function_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rating filter run as a caller's Arrow predicate."""
     return user_functions.filter_rows(_people(spark, data_dir), rating_predicate, ["customer_rating"])

@@ -72,6 +72,7 @@ def order_grand_totals(order_lines: DataFrame) -> DataFrame:
 
 
 def order_grand_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grand money and unit totals of ``order_lines``."""
     return order_grand_totals(load_table(spark, data_dir, "order_lines"))
 
 
@@ -84,6 +85,7 @@ def customer_order_groups(order_lines: DataFrame) -> DataFrame:
 
 
 def customer_order_groups_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every line of each customer of ``order_lines`` as one sorted list."""
     return customer_order_groups(load_table(spark, data_dir, "order_lines"))
 
 
@@ -121,6 +123,7 @@ def customer_order_pages(order_lines: DataFrame, page_size: int = ORDER_PAGE_SIZ
 
 
 def customer_order_pages_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each customer's sorted lines of ``order_lines`` in pages."""
     return customer_order_pages(load_table(spark, data_dir, "order_lines"))
 
 
@@ -134,6 +137,7 @@ def approx_distinct_customers(order_lines: DataFrame, rsd: float = 0.02) -> Data
 
 
 def approx_distinct_customers_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated number of distinct customers of ``order_lines``."""
     return approx_distinct_customers(load_table(spark, data_dir, "order_lines"))
 
 
@@ -157,6 +161,7 @@ def line_amount_batch(batch: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def line_amounts_user_function_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Line amounts of ``order_lines`` computed by a caller's Arrow function."""
     lines = load_table(spark, data_dir, "order_lines").select("order_id", "product", "quantity", "price_each")
     return user_functions.map_rows(lines, line_amount_batch,
                                    "order_id bigint, product string, amount double")
@@ -221,12 +226,14 @@ def grand_totals_combine(a, b):
 
 
 def grand_totals_row(total) -> dict:
+    """The output row of folded grand totals (cents to an exact double)."""
     cents, units = total
     price = None if cents is None else float(Decimal(cents) / Decimal(100))
     return {"total_price": price, "total_quantity": units}
 
 
 def grand_totals_user_reduce_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Grand totals of ``order_lines`` folded by a caller's function."""
     lines = load_table(spark, data_dir, "order_lines")
     return user_functions.reduce_rows(
         lines, grand_totals_lift, grand_totals_combine, grand_totals_row,
@@ -242,14 +249,17 @@ def with_partition_index(index: int, batches):
 
 def rows_with_partition_index_job(spark: SparkSession, data_dir: str,
                                   n: int = DEFAULT_PARTITIONS) -> DataFrame:
+    """``order_lines`` spread over ``n`` partitions, each row with its partition index."""
     lines = partitions.spread_evenly(load_table(spark, data_dir, "order_lines"), n)
     schema = StructType(lines.schema.fields + [StructField("partition_index", IntegerType())])
     return user_functions.map_partitions_indexed(lines, with_partition_index, schema)
 
 
 def repartition_rows_job(spark: SparkSession, data_dir: str, n: int = DEFAULT_PARTITIONS) -> DataFrame:
+    """``order_lines`` spread round-robin over ``n`` partitions."""
     return partitions.spread_evenly(load_table(spark, data_dir, "order_lines"), n)
 
 
 def partition_profile_job(spark: SparkSession, data_dir: str, n: int = DEFAULT_PARTITIONS) -> DataFrame:
+    """Row count of each of ``n`` partitions of ``order_lines``."""
     return partitions.partition_profile(spark, load_table(spark, data_dir, "order_lines"), n)

@@ -98,6 +98,7 @@ def parse_csv_lines(lines: DataFrame, schema: StructType, *, line_col: str = "li
 
 
 def all_strings(names: Sequence[str]) -> StructType:
+    """A schema of text columns with the given names."""
     return StructType([StructField(n, StringType()) for n in names])
 
 
