@@ -36,7 +36,8 @@ BLOCK_IDS = 1_000_000
 HEADER = struct.Struct("<4sIQQQQq")
 # Number count, low width, bytes of low bits, bytes of high bits.
 SEQUENCE = struct.Struct("<QQQQ")
-REMEMBERED = 400_000
+REMEMBERED = 1_000_000
+ENDINGS = ".,!?;:"
 
 # A word with the blank before it, or white space. The tokenizer never joins
 # characters across these pieces, so each piece can be encoded once and kept.
@@ -56,18 +57,40 @@ class TextEncoder:
         self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
-
-    def __call__(self, text: str) -> bytes:
-        """The text's ids as little-endian numbers."""
-        pieces, known = PIECES.findall(text), self.known
-        missing = [piece for piece in set(pieces) if piece not in known]
-        if len(known) + len(missing) > REMEMBERED:
-            known.clear()
-            missing = list(set(pieces))
-        for piece, encoded in zip(missing, self.tokenizer.encode_batch_fast(missing, add_special_tokens=False),
-                                  strict=True):
-            known[piece] = np.array(encoded.ids, dtype=self.dtype).tobytes()
-        return b"".join(map(known.__getitem__, pieces))
+        # Whether an id's token begins with a blank, which the vocabulary writes as this letter.
+        self.opens = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
+        self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """Each text's ids as little-endian numbers."""
+        pieces = list(map(PIECES.findall, texts))
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        self.learn([piece for piece in set().union(*pieces) if piece not in self.known])
+        return [b"".join(map(self.known.__getitem__, some)) for some in pieces]
+
+    def learn(self, pieces: list[str]) -> None:
+        """Encode new pieces.
+
+        The tokenizer separates the punctuation after a word from it, so the
+        two are encoded apart. Words with their blank are encoded as one text;
+        the ids of each begin at a token with a blank.
+        """
+        ended = [(piece, word) for piece in pieces if (word := piece.rstrip(ENDINGS)) != piece and word[-1:].isalnum()]
+        if ended:
+            self.learn([part for part in {part for piece, word in ended for part in (word, piece[len(word):])}
+                        if part not in self.known])
+            self.known.update((piece, self.known[word] + self.known[piece[len(word):]]) for piece, word in ended)
+        words = [piece for piece in pieces if piece not in self.known and piece[0] == " " and piece[1:].strip()]
+        if words:
+            ids = self.tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids
+            ids = np.array(ids, dtype=self.dtype)
+            starts = (np.append(np.flatnonzero(self.opens[ids]), len(ids)) * self.dtype.itemsize).tolist()
+            self.known.update(zip(words, map(ids.tobytes().__getitem__, map(slice, starts[:-1], starts[1:])),
+                                  strict=True))
+        rest = [piece for piece in pieces if piece not in self.known]
+        for piece, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
+            self.known[piece] = np.array(found.ids, dtype=self.dtype).tobytes()
 
 
 @lru_cache(maxsize=1)
@@ -130,9 +153,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer: str, key: str = "do
         keys, documents, size, before = [], [], 0, 0
         for batch in batches:
             for some_keys, texts in text_slices(batch):
-                for one, text in zip(some_keys.to_pylist(), texts, strict=True):
+                for one, ids in zip(some_keys.to_pylist(), encode([t or "" for t in texts]), strict=True):
                     keys.append(one)
-                    documents.append(encode(text or "") + end)
+                    documents.append(ids + end)
                     size += len(documents[-1]) // encode.dtype.itemsize
                     if size >= BLOCK_IDS:
                         yield one_block(pack_block(keys, documents, encode.dtype, before))
