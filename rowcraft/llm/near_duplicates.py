@@ -225,7 +225,7 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     copies = keys.join(equal.filter("n > 1"), "digest").select("key", "first").filter("key > first").distinct()
     sketched = map_texts(rows, "key", "text", "sketch array<long>", sketch_texts)
     sketches = (sketched.filter("key is not null and sketch[0] != 0").join(copies, "key", "left_anti")
-                .withColumnRenamed("key", "text"))
+                .withColumnRenamed("key", "text").checkpoint())
     pairs = candidate_pairs(sketches).checkpoint()
 
     # Only texts that have a candidate are read again, as word codes.

@@ -135,7 +135,8 @@ def score_toxicity(docs: DataFrame, model: FactorizationMachine, key: str = "doc
         def score(texts: list[str | None]) -> list:
             terms = [hasher(t) for t in texts]
             logits = machine.scores(np.concatenate(terms), np.array([len(t) for t in terms]))
-            return [1 / (1 + np.exp(-np.clip(logits.astype(float), -700, 700)))]
+            with np.errstate(over="ignore"):
+                return [1 / (1 + np.exp(-logits.astype(float)))]
 
         return score
 
