@@ -120,7 +120,7 @@ def fit_language_model(docs: DataFrame, text: str = "text", language: str = "lan
     # The sampled texts arrive as n-gram numbers, not as text.
     chosen = docs.filter(hash_share(key, sample / max(total, 1))).select(
         F.col(language).cast("string").alias("language"), F.col(text).alias("text"))
-    rows = map_texts(chosen, "language", "text", "grams array<int>, counts array<int>",
+    rows = map_texts(chosen, "language", "text", "grams binary, counts binary",
                      lambda: compact_grams).collect()
     rows.sort(key=lambda row: (row.language, row.grams, row.counts))
     np.random.default_rng(seed).shuffle(rows)
@@ -128,9 +128,10 @@ def fit_language_model(docs: DataFrame, text: str = "text", language: str = "lan
     n = len(languages)
     examples = []
     for row in rows:
-        used, found = np.array(row.grams, dtype=np.int64), np.array(row.counts, dtype=float)
+        used, found = np.frombuffer(row.grams, np.uint16), np.frombuffer(row.counts, np.float32)
         if used.size:
-            examples.append((used, found * idf[used] * (SCALE / found.sum()), languages.index(row.language)))
+            examples.append((used, (found * idf[used] * (SCALE / found.sum())).astype(np.float32),
+                             languages.index(row.language)))
     held = examples[::5] if len(examples) >= 50 else examples
     learn = [e for i, e in enumerate(examples) if i % 5] if len(examples) >= 50 else examples
 
@@ -143,7 +144,7 @@ def fit_language_model(docs: DataFrame, text: str = "text", language: str = "lan
 
     for _ in range(epochs):
         for used, values, label in learn:
-            at, x = np.append(used, BUCKETS), np.append(values, 1.0)
+            at, x = np.append(used.astype(np.int64), BUCKETS), np.append(values, 1.0)
             weights = leader(at)
             error = softmax((x @ weights)[None, :])[0]
             error[label] -= 1
@@ -164,10 +165,11 @@ def fit_language_model(docs: DataFrame, text: str = "text", language: str = "lan
 
 
 def compact_grams(texts: list[str | None]) -> list:
-    """Per text, its distinct hashed n-grams and how often each occurs."""
+    """Per text, its distinct hashed n-grams and how often each occurs, as bytes."""
     grams, lengths, _ = gram_buckets(texts)
     parts = [np.unique(part, return_counts=True) for part in np.split(grams, np.cumsum(lengths)[:-1])]
-    return [[used for used, _ in parts], [found for _, found in parts]]
+    return [[used.astype(np.uint16).tobytes() for used, _ in parts],
+            [found.astype(np.float32).tobytes() for _, found in parts]]
 
 
 def softmax(logits: np.ndarray) -> np.ndarray:

@@ -79,15 +79,16 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id",
     marked = labels.filter(F.col(label).isin(0, 1)).select(key, F.col(label).alias("label"))
     found = {row.label: row["count"] for row in marked.groupBy("label").count().collect()}
     share = F.when(F.col("label") == 1, sample / max(found.get(1, 0), 1)).otherwise(sample / max(found.get(0, 0), 1))
+    # About 2 * sample rows by construction, so that the texts need not be shuffled to meet them.
     chosen = marked.filter(hash_share(key, share))
-    rows = map_texts(docs.select(key, F.col(text).alias("text")).join(chosen, key), "label", "text",
-                     "terms array<int>", lambda: hashed_terms(TermHasher())).collect()
+    rows = map_texts(docs.select(key, F.col(text).alias("text")).join(F.broadcast(chosen), key), "label", "text",
+                     "terms binary", lambda: hashed_terms(TermHasher())).collect()
     model = FactorizationMachine(0.0, np.zeros(BUCKETS), np.zeros((BUCKETS, FACTORS)))
     if not rows:
         model.constant = -np.inf
         return model
     rows.sort(key=lambda row: (row.label, row.terms))
-    terms = [np.array(row.terms, dtype=np.int64) for row in rows]
+    terms = [np.frombuffer(row.terms, dtype=np.int32) for row in rows]
     truth = np.array([row.label for row in rows], dtype=float)
     common = np.bincount(np.concatenate(terms), minlength=BUCKETS) >= min_docs
     terms = [t[common[t]] for t in terms]
@@ -119,8 +120,8 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id",
 
 
 def hashed_terms(hasher: TermHasher):
-    """Function from texts to a single column with their hashed terms."""
-    return lambda texts: [list(map(hasher, texts))]
+    """Function from texts to a single column with their hashed terms, as bytes."""
+    return lambda texts: [[hasher(text).astype(np.int32).tobytes() for text in texts]]
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, key: str = "doc_id",
