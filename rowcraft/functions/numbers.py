@@ -7,6 +7,8 @@ only at the end: the result is exact and the same for every partitioning.
 
 from __future__ import annotations
 
+from decimal import Decimal
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -36,7 +38,7 @@ def round_half_up(value: Column) -> Column:
     2.5 becomes 3 and -2.5 becomes -2, unlike Spark's ``round`` (half away from
     zero) and ``bround`` (half to even). On a decimal input it is exact.
     """
-    return F.floor(value + F.lit(0.5))
+    return F.floor(value + F.lit(Decimal("0.5")))
 
 
 def whole_amount_as_double(exact_sum: Column) -> Column:

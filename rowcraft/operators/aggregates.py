@@ -51,7 +51,7 @@ def sum_by_key(df: DataFrame, keys: Sequence[str], value: str, out: str) -> Data
 def count_distinct_with_null(df: DataFrame, column: str) -> Column:
     """Aggregate expression: distinct values of ``column``, a null counting as one value."""
     return (F.count_distinct(F.col(column))
-            + F.max(F.when(F.col(column).isNull(), 1).otherwise(0))).cast("bigint")
+            + F.coalesce(F.max(F.when(F.col(column).isNull(), 1).otherwise(0)), F.lit(0))).cast("bigint")
 
 
 def approx_distinct(df: DataFrame, column: str, out: str, rsd: float = 0.01) -> DataFrame:

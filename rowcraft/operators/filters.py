@@ -22,6 +22,9 @@ def not_equal_keep_nulls(column: str, value: Any) -> Column:
 def above_with_default(column: str, default: float, threshold: float) -> Column:
     """The value, or ``default`` when null, is strictly above ``threshold``; NaN never passes."""
     c = F.col(column)
+    if default <= threshold:
+        # A missing value never passes, so the plain comparison can reach the scan.
+        return (c > F.lit(threshold)) & ~F.isnan(c)
     return F.coalesce(F.when(F.isnan(c), F.lit(False)).otherwise(
         F.coalesce(c, F.lit(default)) > F.lit(threshold)), F.lit(False))
 

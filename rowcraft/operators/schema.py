@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import (ByteType, DataType, DecimalType, DoubleType, FloatType, IntegerType,
+from pyspark.sql.types import (ByteType, DataType, DoubleType, FloatType, IntegerType,
                                LongType, ShortType, StructType)
 
 # Integral widths, narrowest first; a value may move to a wider type, never a narrower one.
@@ -24,7 +24,8 @@ def _widens(source: DataType, target: DataType) -> bool:
     if s_int is not None and t_int is not None:
         return s_int <= t_int
     if isinstance(target, DoubleType):
-        return s_int is not None or isinstance(source, (FloatType, DecimalType))
+        # A double holds every 32-bit integer, but not every bigint or decimal.
+        return (s_int is not None and s_int <= 2) or isinstance(source, FloatType)
     if isinstance(target, FloatType):
         return s_int is not None and s_int <= 1
     return False

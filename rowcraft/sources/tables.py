@@ -37,6 +37,8 @@ def work_dir(spark: SparkSession) -> str:
         return configured
     if current:
         return current
+    if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
+        raise RuntimeError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     folder = tempfile.mkdtemp(prefix="rowcraft-work-")
     sc.setCheckpointDir(folder)
     return sc.getCheckpointDir() or folder

@@ -80,8 +80,10 @@ _CHANGE_SCHEMA = StructType([StructField("customer_id", LongType()),
 def _read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     try:
         return spark.read.parquet(path)
-    except AnalysisException:
-        # Nothing has been written there yet.
+    except AnalysisException as error:
+        # Only a path that does not exist yet stands for an empty table.
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 
@@ -143,11 +145,30 @@ def wall_clock_instant(local_time: Column) -> Column:
     return F.timestamp_micros(F.timestamp_diff("MICROSECOND", epoch, local_time))
 
 
+def is_too_late(allowance: str) -> Column:
+    """True for a line loaded ``allowance`` or more after the end of the day it was ordered on."""
+    day_end = F.date_add(F.to_date("ordered_at"), 1).cast("timestamp_ntz")
+    return F.coalesce(F.col("loaded_at") >= day_end + F.expr(f"INTERVAL {allowance}"), F.lit(False))
+
+
+def start_late_lines(lines: DataFrame, output: str, checkpoint: str, *,
+                     allowance: str = "21 days", available_now: bool = True) -> StreamingQuery:
+    """Append the lines that come too late for their day, unchanged, to a table of their own."""
+    return (_writer(lines.where(is_too_late(allowance)), checkpoint, available_now).outputMode("append")
+            .format("parquet").option("path", output).start())
+
+
 def start_daily_revenue(lines: DataFrame, output: str, checkpoint: str, *,
-                        allowance: str = "3 days", available_now: bool = True) -> StreamingQuery:
-    """Append one row per closed day: day, revenue (exact, as double) and line count."""
+                        allowance: str = "21 days", available_now: bool = True) -> StreamingQuery:
+    """Append one row per closed day: day, revenue (exact, as double) and line count.
+
+    A day closes once a line ordered ``allowance`` after its end has arrived.
+    Lines loaded later than that count in no day; ``start_late_lines`` keeps
+    them. Both rules look at the lines alone, so the size of the batches does
+    not matter for lines that arrive in loading order.
+    """
     day_start = F.unix_micros(F.col("day_window.start"))
-    daily = (lines.withColumn("event_time", wall_clock_instant(F.col("ordered_at")))
+    daily = (lines.where(~is_too_late(allowance)).withColumn("event_time", wall_clock_instant(F.col("ordered_at")))
              .withWatermark("event_time", allowance)
              .groupBy(F.window("event_time", "1 day").alias("day_window"))
              .agg(F.sum(line_amount_exact("quantity", "price_each")).cast("double").alias("revenue"),
