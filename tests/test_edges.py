@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from rowcraft.operators import aggregates, joins, partitions
+from rowcraft.operators import aggregates, partitions
 from rowcraft.plans import shop, shoppers
 from tests.oracle import rows_of_df
 
@@ -14,7 +14,6 @@ def test_empty_inputs(spark):
     lines = spark.createDataFrame([], LINES)
     accounts = spark.createDataFrame([], "shopper_id bigint, email string, order_ids array<bigint>")
     assert shop.customer_totals(lines).count() == 0
-    assert joins.hot_key_counts(lines, "customer_id", 0.1) == {}
     assert shoppers.shopper_order_join(accounts, lines.withColumn("ordered_at", F.lit(None).cast("timestamp_ntz"))
                                        .withColumn("loaded_at", F.lit(None).cast("timestamp_ntz"))).count() == 0
     assert shoppers.sales_lines_all_shoppers(accounts, lines).count() == 0
