@@ -96,24 +96,31 @@ def _whole_table(fn):
 def _keyed_runs(key: str, fn):
     """Call ``fn(key tuple, rows)`` once per key on a partition sorted by key.
 
-    Used on summaries, which are small (at most one per input partition and
-    key), so a whole shuffled partition is held at once.
+    Only the rows of the current key are held; they may span several batches.
     """
     def run(batches):
-        rows = [b for b in batches if b.num_rows > 0]
-        if not rows:
-            return
-        table = pa.Table.from_batches(rows)
-        keys = table.column(key)
-        values = keys.to_pylist()
-        start = 0
-        for i in range(1, len(values) + 1):
-            if i == len(values) or values[i] != values[start]:
-                yield from fn((keys[start],), table.slice(start, i - start)).to_batches()
-                start = i
+        current, held = None, []
+        for batch in batches:
+            values, start = batch.column(key).to_pylist(), 0
+            for end in range(1, len(values) + 1):
+                if end < len(values) and values[end] == values[start]:
+                    continue
+                if held and values[start] != current:
+                    yield from _call_with_key(fn, key, held)
+                    held = []
+                current = values[start]
+                held.append(batch.slice(start, end - start))
+                start = end
+        if held:
+            yield from _call_with_key(fn, key, held)
     return run
 
 
+def _call_with_key(fn, key: str, rows: list[pa.RecordBatch]) -> list[pa.RecordBatch]:
+    """Result of ``fn`` for the rows of one key."""
+    return fn((rows[0].column(key)[0],), pa.Table.from_batches(rows)).to_batches()
+
+
 def _partition_summaries(partial, chunk_rows: int):
     """Apply ``partial`` to runs of about ``chunk_rows`` rows of a partition.
 

@@ -127,3 +127,21 @@ def test_reduce_rows_with_text_schema_and_missing_values(spark):
     reduced = user_functions.reduce_rows(df, shop.grand_totals_lift, shop.grand_totals_combine,
                                          shop.grand_totals_row, "total_price double, total_quantity bigint")
     assert rows_of_df(reduced) == [(None, None)]
+
+
+def test_map_groups_gathers_a_key_that_spans_batches(spark):
+    size = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    before = spark.conf.get(size)
+    spark.conf.set(size, "7")
+    try:
+        rows = spark.range(100).selectExpr("if(id < 60, 1, if(id < 90, id, null)) k", "id v")
+
+        def total(key, table):
+            return pa.table({"k": pa.array([key[0].as_py()], pa.int64()), "n": pa.array([table.num_rows], pa.int64())})
+
+        got = user_functions.map_groups(rows, "k", total, "k bigint, n bigint", partial=lambda table: table,
+                                        partial_schema="k bigint, v bigint", chunk_rows=1)
+        assert {r.k: r.n for r in got.collect()} == {1: 60, None: 10, **dict.fromkeys(range(60, 90), 1)}
+        assert got.count() == 32
+    finally:
+        spark.conf.set(size, before)
