@@ -15,10 +15,12 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
 CORRUPT = "_corrupt_record"
 
@@ -51,11 +53,11 @@ def is_header(text: Column, names: Sequence[str], sep: str = ",", ignore_case: b
     return bare == F.lit(expected)
 
 
-def _ddl(schema: StructType, corrupt: bool) -> str:
-    fields = [f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields]
-    if corrupt:
-        fields.append(f"`{CORRUPT}` string")
-    return ", ".join(fields)
+def _ddl(schema: StructType) -> str:
+    """Fields to parse; doubles are read as text, since the parser takes '12d' or 'NaN' for numbers."""
+    types = ["string" if isinstance(f.dataType, DoubleType) else f.dataType.simpleString() for f in schema.fields]
+    fields = [f"`{f.name}` {t}" for f, t in zip(schema.fields, types, strict=True)]
+    return ", ".join([*fields, f"`{CORRUPT}` string"])
 
 
 def parse_csv_lines(lines: DataFrame, schema: StructType, *, line_col: str = "line",
@@ -82,21 +84,33 @@ def parse_csv_lines(lines: DataFrame, schema: StructType, *, line_col: str = "li
     options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "sep": sep, "escape": escape}
     if null_value is not None:
         options["nullValue"] = null_value
-    record = F.from_csv(text, _ddl(schema, corrupt=True), options)
+    record = F.from_csv(text, _ddl(schema), options)
     carried = [F.col(c) for c in keep]
     parsed = (lines.where(usable)
-              .select(*carried, F.inline(F.array(record))))
+              .select(*carried, text.alias("_text"), F.inline(F.array(record))))
+    doubles = [F.nullif(F.col(f.name), F.lit("")) for f in schema.fields if isinstance(f.dataType, DoubleType)]
+    if doubles:
+        unreadable = reduce(or_, [F.coalesce(~c.rlike(DECIMAL_NUMBER_PATTERN), F.lit(False)) for c in doubles])
+        parsed = parsed.withColumn(CORRUPT, F.coalesce(F.col(CORRUPT), F.when(unreadable, F.col("_text"))))
     if mode == "drop_malformed":
         parsed = parsed.where(F.col(CORRUPT).isNull())
     elif mode == "fail_fast":
         parsed = parsed.where(F.when(F.col(CORRUPT).isNotNull(),
                                      F.raise_error(F.concat(F.lit("malformed record: "), F.col(CORRUPT))))
                               .otherwise(F.lit(True)))
-    fields = [F.nullif(F.col(f.name), F.lit("")).alias(f.name) if isinstance(f.dataType, StringType)
-              else F.col(f.name) for f in schema.fields]
+    fields = [_field(F.col(f.name), f.dataType).alias(f.name) for f in schema.fields]
     return parsed.select(*[F.col(c) for c in keep], *fields, *([F.col(CORRUPT)] if keep_corrupt else []))
 
 
+def _field(value: Column, data_type: DataType) -> Column:
+    """A parsed field as its declared type; empty text is null."""
+    if isinstance(data_type, StringType):
+        return F.nullif(value, F.lit(""))
+    if isinstance(data_type, DoubleType):
+        return F.when(value.rlike(DECIMAL_NUMBER_PATTERN), value.try_cast("double"))
+    return value
+
+
 def all_strings(names: Sequence[str]) -> StructType:
     """A schema of text columns with the given names."""
     return StructType([StructField(n, StringType()) for n in names])

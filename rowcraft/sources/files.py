@@ -32,11 +32,19 @@ def read_csv_files(spark: SparkSession, path: str | Sequence[str], schema: Struc
                            header_ignore_case=header_ignore_case, null_value=null_value, mode=mode, sep=sep)
 
 
-def read_csv_files_inferred(spark: SparkSession, path: str | Sequence[str], names: Sequence[str], *,
-                            header_ignore_case: bool = False, sep: str = ",") -> DataFrame:
+def read_csv_files_inferred(spark: SparkSession, path: str | Sequence[str], names: Sequence[str] | None = None, *,
+                            header_ignore_case: bool = False, null_value: str | None = None,
+                            sep: str = ",") -> DataFrame:
     """CSV records typed by inference: each column becomes the narrowest of int, bigint, double
-    and string that holds all of its non-empty values (one aggregate pass)."""
-    texts = read_csv_files(spark, path, all_strings(names), header_ignore_case=header_ignore_case, sep=sep)
+    and string that holds all of its values (one aggregate pass).
+
+    Empty fields and ``null_value`` are null and have no say in the type.
+    Without ``names`` the columns are named by the header of the first file.
+    """
+    if names is None:
+        names = spark.read.csv(path, header=True, sep=sep).columns
+    texts = read_csv_files(spark, path, all_strings(names), header_ignore_case=header_ignore_case,
+                           null_value=null_value, sep=sep)
     return apply_types(texts, infer_types(texts, names))
 
 

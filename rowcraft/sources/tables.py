@@ -5,8 +5,11 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -53,3 +56,24 @@ def result_path(spark: SparkSession, name: str, source: str = "") -> str:
     """
     tag = hashlib.sha1(source.encode("utf-8")).hexdigest()[:12]
     return os.path.join(work_dir(spark), "tables", f"{name}-{tag}")
+
+
+def replace_table(rows: DataFrame, path: str) -> DataFrame:
+    """Write ``rows`` as the new version of the table at ``path`` and return it read back.
+
+    The version gets a folder of its own and is named in the table's list of
+    versions only once it is complete. Until then, and if the write fails,
+    readers go on with the version before it.
+    """
+    version = f"{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+    rows.write.parquet(os.path.join(path, version))
+    spark = rows.sparkSession
+    (spark.range(1, numPartitions=1).select(F.lit(version).alias("version"))
+     .write.mode("append").json(os.path.join(path, "versions")))
+    return read_table(spark, path)
+
+
+def read_table(spark: SparkSession, path: str) -> DataFrame:
+    """The latest complete version of a table written by ``replace_table``."""
+    versions = spark.read.schema("version string").json(os.path.join(path, "versions"))
+    return spark.read.parquet(os.path.join(path, versions.agg(F.max("version")).first()[0]))
