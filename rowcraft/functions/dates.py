@@ -29,3 +29,18 @@ def date_from_us_text(text: str) -> Column:
 def age_in_days(as_of: Column, start: Column) -> Column:
     """Calendar days from ``start`` to ``as_of``; negative when ``start`` is later."""
     return F.datediff(as_of, start).cast("int")
+
+
+# Shapes of a written date of birth and how each is read.
+BIRTH_DATE_FORMS = (
+    (r"^[A-Za-z]{3} [0-9]{1,2} [0-9]{4}$", "MMM d yyyy"),
+    (r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$", "dd/MM/yyyy"),
+    (r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$", "yyyy-MM-dd"),
+    (r"^[0-9]{1,2}[.][0-9]{1,2}[.][0-9]{4}$", "d.M.yyyy"),
+)
+
+
+def parse_birth_date(text: Column) -> Column:
+    """Date written in one of ``BIRTH_DATE_FORMS``, spaces around it ignored; null for anything else."""
+    bare = F.trim(text)
+    return F.coalesce(*[F.when(bare.rlike(shape), F.try_to_date(bare, form)) for shape, form in BIRTH_DATE_FORMS])

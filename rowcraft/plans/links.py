@@ -9,7 +9,9 @@ join while one side is small, sort-merge beyond that).
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from rowcraft.operators.components import connected_components
 from rowcraft.operators.joins import key_join, pair_join
 from rowcraft.sources.tables import load_table
 
@@ -70,3 +72,22 @@ def link_pairs_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Matching ``links`` and ``link_values`` rows as record pairs."""
     links, values = _sides(spark, data_dir)
     return pair_join(links, values, "link_key", "id", "inner")
+
+
+def link_clusters(links: DataFrame) -> DataFrame:
+    """(node, cluster, cluster_size) for every page that a link names.
+
+    Pages belong to one cluster if links connect them, over any number of
+    steps and in either direction. The cluster is named by its smallest page.
+    """
+    nodes = links.select(F.explode(F.array("source", "target")).alias("page")).where("page is not null").distinct()
+    named = connected_components(links.select(F.col("source").alias("a"), F.col("target").alias("b")))
+    placed = nodes.join(named, nodes["page"] == named["node"], "left").select(
+        F.col("page").alias("node"), F.coalesce("component", "page").alias("cluster"))
+    return placed.join(placed.groupBy("cluster").agg(F.count(F.lit(1)).alias("cluster_size")), "cluster").select(
+        "node", "cluster", "cluster_size")
+
+
+def link_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clusters of connected pages in ``links``."""
+    return link_clusters(load_table(spark, data_dir, "links"))

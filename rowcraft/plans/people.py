@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StringType, StructField, StructType
 
+from rowcraft.functions.dates import parse_birth_date
 from rowcraft.operators import filters, nulls, ordering, schema, user_functions
 from rowcraft.sources.tables import load_table
 
@@ -191,3 +192,45 @@ def rating_predicate(rows: pa.StructArray, default: float = 0.0, threshold: floa
 def rating_filter_user_function_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rating filter run as a caller's Arrow predicate."""
     return user_functions.filter_rows(_people(spark, data_dir), rating_predicate, ["customer_rating"])
+
+
+_BIRTH_SQL = """COALESCE(
+    CASE WHEN regexp_full_match(trim({c}), '[A-Za-z]{{3}} [0-9]{{1,2}} [0-9]{{4}}') THEN try_strptime(trim({c}), '%b %d %Y') END,
+    CASE WHEN regexp_full_match(trim({c}), '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}') THEN try_strptime(trim({c}), '%d/%m/%Y') END,
+    CASE WHEN regexp_full_match(trim({c}), '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_strptime(trim({c}), '%Y-%m-%d') END,
+    CASE WHEN regexp_full_match(trim({c}), '[0-9]{{1,2}}[.][0-9]{{1,2}}[.][0-9]{{4}}')
+         THEN try_strptime(trim({c}), '%d.%m.%Y') END)"""
+
+# One record per person: every field's smallest value, and the date of birth from either text.
+PEOPLE_MERGED_SQL = f"""
+WITH merged AS (
+  SELECT person_id, min(name) AS name, min(surname) AS surname, min(age) AS age, min(occupation) AS occupation,
+         min(customer_rating) FILTER (NOT isnan(customer_rating)) AS customer_rating,
+         min(birthday) AS birthday, min(date_of_birth) AS date_of_birth
+  FROM people GROUP BY person_id)
+SELECT person_id, name, surname, age, occupation, customer_rating,
+       CAST(COALESCE({_BIRTH_SQL.format(c='birthday')}, {_BIRTH_SQL.format(c='date_of_birth')}) AS DATE) AS birth_date
+FROM merged
+"""
+
+
+def merged_people(people: DataFrame) -> DataFrame:
+    """One record per person from repeated, partly filled ones.
+
+    Each field takes its smallest value that is not missing, so the result
+    does not depend on the order of rows. The birth date comes from the merged
+    ``birthday``, or from ``date_of_birth`` where that names no date.
+    """
+    texts = ["name", "surname", "age", "occupation"]
+    rating = F.col("customer_rating")
+    merged = people.groupBy("person_id").agg(
+        *[F.min(c).alias(c) for c in texts],
+        F.min(F.when(~F.isnan(rating), rating)).alias("customer_rating"),
+        F.min("birthday").alias("birthday"), F.min("date_of_birth").alias("date_of_birth"))
+    born = F.coalesce(parse_birth_date(F.col("birthday")), parse_birth_date(F.col("date_of_birth")))
+    return merged.select("person_id", *texts, "customer_rating", born.alias("birth_date"))
+
+
+def people_merged_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One merged record per person of ``people``."""
+    return merged_people(load_table(spark, data_dir, "people"))

@@ -14,10 +14,11 @@ from decimal import Decimal
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from rowcraft.operators import aggregates, partitions, user_functions
-from rowcraft.sources.tables import load_table, result_path
+from rowcraft.sources.tables import load_table, replace_table, result_path
 
 # Rounded money per recorded customer: exact decimal sum, halves toward +infinity.
 CUSTOMER_TOTALS_SQL = """
@@ -59,11 +60,11 @@ def customer_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compute customer totals and write them as a table, replaced whole on every run.
 
     The table lives under the session's shared work folder; the returned
-    DataFrame reads it back, so later steps do not recompute the aggregate.
+    DataFrame reads it back, so later steps do not recompute the aggregate. A
+    run that fails leaves the table as it was.
     """
     path = result_path(spark, "customer_totals", data_dir)
-    customer_totals(load_table(spark, data_dir, "order_lines")).write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    return replace_table(customer_totals(load_table(spark, data_dir, "order_lines")), path)
 
 
 def order_grand_totals(order_lines: DataFrame) -> DataFrame:
@@ -263,3 +264,42 @@ def repartition_rows_job(spark: SparkSession, data_dir: str, n: int = DEFAULT_PA
 def partition_profile_job(spark: SparkSession, data_dir: str, n: int = DEFAULT_PARTITIONS) -> DataFrame:
     """Row count of each of ``n`` partitions of ``order_lines``."""
     return partitions.partition_profile(spark, load_table(spark, data_dir, "order_lines"), n)
+
+
+# Pairs of products in the same order, with the orders of the pair and of each product.
+PRODUCTS_BOUGHT_TOGETHER_SQL = """
+WITH baskets AS (
+  SELECT DISTINCT order_id, lower(trim(product)) AS product FROM order_lines WHERE trim(product) <> ''),
+orders AS (SELECT product, CAST(count(*) AS BIGINT) AS n FROM baskets GROUP BY 1)
+SELECT a.product AS product_a, b.product AS product_b, CAST(count(*) AS BIGINT) AS n_orders,
+       any_value(x.n) AS orders_a, any_value(y.n) AS orders_b
+FROM baskets a JOIN baskets b ON a.order_id = b.order_id AND a.product < b.product
+JOIN orders x ON x.product = a.product JOIN orders y ON y.product = b.product
+GROUP BY 1, 2
+"""
+
+
+def products_bought_together(order_lines: DataFrame) -> DataFrame:
+    """How many orders hold each pair of products, and each product of the pair.
+
+    Products are compared without case and surrounding spaces. An order's few
+    products are gathered and paired within its row, so popular products are
+    never joined with each other; their counts are added up before they move.
+    """
+    product = F.lower(F.trim("product"))
+    baskets = order_lines.select("order_id", product.alias("product")).where("product != ''").groupBy("order_id").agg(
+        F.collect_set("product").alias("products"))
+    orders = baskets.select(F.explode("products").alias("product")).groupBy("product").agg(
+        F.count(F.lit(1)).alias("n"))
+    pairs = (baskets.where(F.size("products") > 1)
+             .select(F.explode("products").alias("product_a"), "products")
+             .select("product_a", F.explode("products").alias("product_b")).where("product_a < product_b")
+             .groupBy("product_a", "product_b").agg(F.count(F.lit(1)).alias("n_orders")))
+    return (pairs.join(orders.select(F.col("product").alias("product_a"), F.col("n").alias("orders_a")), "product_a")
+            .join(orders.select(F.col("product").alias("product_b"), F.col("n").alias("orders_b")), "product_b")
+            .select("product_a", "product_b", "n_orders", "orders_a", "orders_b"))
+
+
+def products_bought_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of products bought in the same order of ``order_lines``."""
+    return products_bought_together(load_table(spark, data_dir, "order_lines"))
