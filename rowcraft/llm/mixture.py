@@ -129,22 +129,25 @@ def mix_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
     """The input's rows that the mixture takes, with ``mix_epochs``, how often, and their leaf and tokens.
 
     The budget is ``volume`` times the tokens of all documents. The leaf is
-    given as ``mix_domain``, ``mix_language`` and ``mix_source``.
+    given as ``mix_domain``, ``mix_language`` and ``mix_source``. Columns of the
+    input with the names of added ones are replaced.
     """
     work_dir(docs.sparkSession)
     levels = ["mix_domain", "mix_language", "mix_source"]
-    placed = docs.withColumn("mix_tokens", word_count(text)).withColumns({
-        "mix_domain": domain_of(F.col("mix_tokens")), "mix_language": F.col(language), "mix_source": F.col(source)})
-    rows = placed.filter("mix_tokens > 0").select(
-        F.col(key).alias("key"), *levels, F.col("mix_tokens").alias("tokens")).checkpoint()
+    # The input's own columns stay inside one record, where their names cannot clash.
+    placed = (docs.select(F.struct("*").alias("document"), F.col(key).alias("key"), word_count(text).alias("mix_tokens"),
+                          F.col(language).alias("mix_language"), F.col(source).alias("mix_source"))
+              .filter("mix_tokens > 0").withColumn("mix_domain", domain_of(F.col("mix_tokens"))))
+    rows = placed.select("key", *levels, F.col("mix_tokens").alias("tokens")).checkpoint()
     leaves = rows.groupBy(*levels).agg(F.sum("tokens").alias("tokens")).checkpoint()
     named = F.create_map(*[F.lit(v) for item in DOMAIN_WEIGHTS.items() for v in item])
     budgets = leaf_budgets(leaves, levels, {"mix_domain": named[F.col("mix_domain")]},
                            F.sum("tokens") * volume, max_epochs).checkpoint()
     cuts = epoch_cuts(rows, budgets, levels, seed).checkpoint()
-    taken = F.col("whole") + (epoch_order(key, "whole", seed) <= F.col("cut")).cast("long")
-    return (with_leaf(placed.filter("mix_tokens > 0"), cuts, levels).withColumn("mix_epochs", taken)
-            .filter("mix_epochs > 0").drop("whole", "cut"))
+    taken = F.col("whole") + (epoch_order("key", "whole", seed) <= F.col("cut")).cast("long")
+    mixed = with_leaf(placed, cuts, levels).withColumn("mix_epochs", taken).filter("mix_epochs > 0")
+    added = [*levels, "mix_tokens", "mix_epochs"]
+    return mixed.select(*[F.col("document")[c].alias(c) for c in docs.columns if c not in added], *added)
 
 
 def document_mixture(spark: SparkSession, data_dir: str) -> DataFrame:
