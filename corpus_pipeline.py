@@ -4,6 +4,11 @@ Each stage takes the rows that the one before it kept and writes its result as
 Parquet, so a stage that fails is repeated from its own input. Run it with
 ``run(spark, data_dir)``, where ``data_dir`` holds the tables ``documents``
 and ``benchmark``.
+
+Defined results for odd rows: null and empty texts are rejected by the quality
+rules; rows that repeat an id and its text are one document; a document
+without an id cannot be matched with a verdict, so no filter removes it unless
+its text is repeated. Further columns of ``documents`` are passed on unchanged.
 """
 
 from __future__ import annotations
@@ -27,7 +32,9 @@ def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep one document of each group of near duplicates, the one with the smallest id."""
     classes = near_duplicates.near_duplicate_classes(docs)
-    return docs.join(classes.filter("doc_id != class_id").select("doc_id"), "doc_id", "left_anti")
+    others = classes.filter("doc_id != class_id").select("doc_id")
+    # Rows that repeat an id and its text meet in one task through the join already.
+    return docs.join(others, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"])
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -38,8 +45,9 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Take every document as often as the target mixture asks for."""
-    mixed = mixture.mix_documents(docs)
-    return mixed.withColumn("copy", F.explode(F.sequence(F.lit(1), F.col("mix_epochs")))).select(*docs.columns)
+    mixed = mixture.mix_documents(docs.select(F.struct("*").alias("row"), "doc_id", "text", "lang", "source"))
+    copies = F.explode(F.sequence(F.lit(1).cast("long"), F.col("mix_epochs")))
+    return mixed.select("row", copies.alias("copy")).select("row.*")
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
