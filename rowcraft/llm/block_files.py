@@ -41,3 +41,14 @@ def read_blocks(spark: SparkSession, path: str) -> DataFrame:
 def new_folder(spark: SparkSession, name: str) -> str:
     """Path of a folder that does not exist yet, in the session's shared work folder."""
     return os.path.join(work_dir(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def written(rows: DataFrame, name: str) -> DataFrame:
+    """``rows`` from a new table in the shared work folder.
+
+    Spark then knows their size before it plans a join: a small table is
+    broadcast to the other side's rows, and a large one is shuffled.
+    """
+    path = new_folder(rows.sparkSession, name)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

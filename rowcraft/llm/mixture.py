@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from rowcraft.llm.block_files import written
 from rowcraft.llm.text_batches import WORD_PATTERN
 from rowcraft.sources.tables import load_table, work_dir
 
@@ -141,9 +142,9 @@ def mix_documents(docs: DataFrame, key: str = "doc_id", text: str = "text", lang
     rows = placed.select("key", *levels, F.col("mix_tokens").alias("tokens")).checkpoint()
     leaves = rows.groupBy(*levels).agg(F.sum("tokens").alias("tokens")).checkpoint()
     named = F.create_map(*[F.lit(v) for item in DOMAIN_WEIGHTS.items() for v in item])
-    budgets = leaf_budgets(leaves, levels, {"mix_domain": named[F.col("mix_domain")]},
-                           F.sum("tokens") * volume, max_epochs).checkpoint()
-    cuts = epoch_cuts(rows, budgets, levels, seed).checkpoint()
+    budgets = written(leaf_budgets(leaves, levels, {"mix_domain": named[F.col("mix_domain")]},
+                                   F.sum("tokens") * volume, max_epochs), "budgets")
+    cuts = written(epoch_cuts(rows, budgets, levels, seed), "cuts")
     taken = F.col("whole") + (epoch_order("key", "whole", seed) <= F.col("cut")).cast("long")
     mixed = with_leaf(placed, cuts, levels).withColumn("mix_epochs", taken).filter("mix_epochs > 0")
     added = [*levels, "mix_tokens", "mix_epochs"]
