@@ -7,8 +7,8 @@ and ``benchmark``.
 
 Defined results for odd rows: null and empty texts are rejected by the quality
 rules; rows that repeat an id and its text are one document; a document
-without an id cannot be matched with a verdict, so no filter removes it unless
-its text is repeated. Further columns of ``documents`` are passed on unchanged.
+without an id cannot be matched with what later stages find, so those remove
+it only if its text is repeated. Further columns of ``documents`` are passed on unchanged.
 """
 
 from __future__ import annotations
@@ -25,8 +25,10 @@ from rowcraft.sources.tables import load_table
 
 def keep_quality(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that the repetition rules reject."""
-    report = repetition.with_verdict(repetition.repetition_report(docs))
-    return docs.join(report.filter("not kept").select("doc_id"), "doc_id", "left_anti")
+    # The whole row is the report's key, so that the verdict needs no join.
+    rows = docs.select(F.struct("*").alias("document"), "text")
+    report = repetition.with_verdict(repetition.repetition_report(rows, key="document"))
+    return report.filter("kept").select("document.*")
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
