@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rowcraft.llm import mixture, near_duplicates, repetition, sharding, templates
-from rowcraft.llm.block_files import new_folder
+from rowcraft.llm.block_files import new_folder, written
 from rowcraft.sources.tables import load_table
 
 
@@ -42,7 +42,7 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
     leaks = templates.benchmark_matches(docs, load_table(spark, data_dir, "benchmark"))
-    return docs.join(leaks.select("doc_id"), "doc_id", "left_anti")
+    return docs.join(written(leaks.select("doc_id"), "leaks"), "doc_id", "left_anti")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
