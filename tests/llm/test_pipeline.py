@@ -32,6 +32,16 @@ def test_pipeline_drops_what_each_stage_finds(spark, tmp_path):
     assert all(0 <= r.shard < 24 and r.whole == r.copy == r.mix_tokens == "own" for r in rows)
 
 
+def test_quality_judges_every_row_by_its_own_text(spark, tmp_path):
+    docs = documents(spark, [prose(1, 50), prose(2, 50), "too short"]).withColumn("kept", F.lit("own"))
+    unnamed = docs.withColumn("doc_id", F.lit(None).cast("long"))
+    same_key = docs.withColumn("doc_id", F.lit(1).cast("long"))
+    kept = corpus_pipeline.keep_quality(spark, docs.union(unnamed).union(same_key), str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id is None, r.doc_id or 0, r.text) for r in kept.collect()) == sorted(
+        (key is None, key or 0, prose(seed, 50)) for key, seed in [(0, 1), (1, 2), (None, 1), (None, 2), (1, 1), (1, 2)])
+
+
 def test_repeated_rows_are_one_document(spark, tmp_path):
     docs = documents(spark, [prose(1, 50), prose(2, 50)])
     kept = corpus_pipeline.keep_one_copy(spark, docs.union(docs.filter("doc_id = 1")), str(tmp_path))
