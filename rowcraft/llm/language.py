@@ -6,7 +6,7 @@ an elastic-net penalty, which leaves most of them exactly 0. A temperature
 fitted on documents kept back from training makes the scores calibrated.
 
 Document frequencies are counted over all learnable documents; only the
-weights are fitted on a bounded sample. Defined results for odd rows: a null
+weights are fitted on a bounded sample of each language. Defined results for odd rows: a null
 text, or one without letters, has language ``und`` and score 0; with nothing
 to learn from, every text is ``und``.
 """
@@ -103,13 +103,15 @@ SCALE = 30.0
 
 
 def fit_language_model(docs: DataFrame, text: str = "text", language: str = "lang", key: str = "doc_id",
-                       sample: int = 6000, epochs: int = 2, rate: float = 0.5, l1: float = 0.02,
+                       sample: int = 1500, epochs: int = 2, rate: float = 0.5, l1: float = 0.02,
                        l2: float = 0.01,
                        seed: int = 7) -> LanguageModel:
     """Learn from rows with a language.
 
-    The weights are fitted on about ``sample`` rows chosen by key hash (a fifth
-    of them for the temperature); document frequencies use all rows.
+    The weights are fitted on about ``sample`` rows of each language, chosen by
+    key hash (all, if there are fewer), so that a rare language is learned
+    however many other rows there are. A fifth of them is for the temperature;
+    document frequencies use all rows.
     """
     docs = docs.filter(F.col(language).isNotNull() & F.col(text).isNotNull())
     idf = np.zeros(BUCKETS)
@@ -118,8 +120,10 @@ def fit_language_model(docs: DataFrame, text: str = "text", language: str = "lan
     for bucket, found in counts.items():
         idf[bucket] = np.log((1 + total) / (1 + found)) + 1
     # The sampled texts arrive as n-gram numbers, not as text.
-    chosen = docs.filter(hash_share(key, sample / max(total, 1))).select(
-        F.col(language).cast("string").alias("language"), F.col(text).alias("text"))
+    named = docs.select(F.col(language).cast("string").alias("language"), F.col(key).alias("key"),
+                        F.col(text).alias("text"))
+    shares = named.groupBy("language").agg((F.lit(sample) / F.count(F.lit(1))).alias("share"))
+    chosen = named.join(F.broadcast(shares), "language").filter(hash_share("key", F.col("share")))
     rows = map_texts(chosen, "language", "text", "grams binary, counts binary",
                      lambda: compact_grams).collect()
     rows.sort(key=lambda row: (row.language, row.grams, row.counts))

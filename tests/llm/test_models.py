@@ -25,6 +25,15 @@ def test_language(spark):
     assert {r.lang_pred for r in predict_language(docs, nothing).collect()} == {"und"}
 
 
+def test_rare_language_is_learned(spark):
+    pick = random.Random(3)
+    langs = ["cc" if i % 100 == 0 else "aa" if i % 2 else "bb" for i in range(2000)]
+    texts = [" ".join("".join(pick.choices(SYLLABLES[lang], k=3)) for _ in range(15)) for lang in langs]
+    docs = documents(spark, texts, langs)
+    rows = predict_language(docs, fit_language_model(docs, sample=40)).collect()
+    assert all(r.lang_pred == "cc" for r in rows if langs[r.doc_id] == "cc")
+
+
 def test_toxicity_learns_pairs(spark):
     # Made-up terms: each of the two is harmless alone and toxic beside the other.
     pick = random.Random(4)
