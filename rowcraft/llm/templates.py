@@ -1,23 +1,27 @@
-"""Finding benchmark questions in documents, also when their numbers, units or names were changed.
+"""Finding benchmark questions in documents, also when they were edited or their numbers, units or names changed.
 
 A text becomes a template: numbers, units and names turn into typed
 placeholders, other words into lower case without punctuation. Windows of
-neighbouring template words are joined by hash between documents and benchmark
-items. What the placeholders stood for is then compared: a re-parameterised
-question replaces each value of the item by one other value throughout, while
-a chance match mixes them up.
-
-Only windows that may occur in the benchmark leave the scan of the documents:
-a bit table of fixed size marks their hashes. Defined results for odd rows:
-null, empty and very short texts match nothing; items with fewer than
-``MIN_WORDS`` words are not searched for; items with equal text are each
-reported.
+neighbouring template words that a document shares with a benchmark item only
+point to places where the item may stand. There the whole item is laid
+beside the document, and the part of its words that fit decides. What the
+placeholders stood for is compared within one such alignment: a
+re-parameterised question replaces each value of the item by one other value
+throughout, while a chance match mixes them up.
+
+Windows made up mostly of placeholders would fit anywhere and are looked up by
+their literal words. The benchmark is held in memory by every task, about 40
+bytes a word. Defined results for odd rows: null, empty and very short texts
+match nothing; items with fewer than ``MIN_WORDS`` words are not searched for;
+items with equal text are each reported.
 """
 
 from __future__ import annotations
 
 import zlib
 from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
@@ -30,8 +34,9 @@ from rowcraft.deploy import ship_package
 from rowcraft.llm.text_batches import text_slices
 from rowcraft.sources.tables import load_table
 
-WINDOW = 8
+WINDOW = 5
 MIN_WORDS = 5
+LEAST_FITTING = 8
 TABLE_BITS = 24
 
 NUMBER, UNIT, NAME = 1, 2, 3
@@ -48,23 +53,23 @@ class Templates:
     """Template codes of raw words; remembers the words it has seen, up to a fixed number."""
 
     def __init__(self) -> None:
-        # Raw word: (code inside a sentence, code at its start, whether a sentence ends after it).
-        self.known: dict[str, tuple[int, int, int]] = {}
+        # Raw word: (code inside a sentence, code at its start, whether a sentence ends after it, literal code).
+        self.known: dict[str, tuple[int, int, int, int]] = {}
 
-    def code(self, raw: str) -> tuple[int, int, int]:
-        """Both codes of a raw word, and whether a sentence ends with it."""
+    def code(self, raw: str) -> tuple[int, int, int, int]:
+        """Both codes of a raw word, whether a sentence ends with it, and the code of the word itself."""
         core = raw.strip(PUNCTUATION)
         word = core.lower()
         ends = int(raw.rstrip("\"')]»”’")[-1:] in (".", "!", "?", ":"))
+        plain = zlib.crc32(word.encode("utf-8", "replace")) + 4
         if any(map(str.isdigit, core)):
-            return NUMBER, NUMBER, ends
+            return NUMBER, NUMBER, ends, plain
         if word in UNITS:
-            return UNIT, UNIT, ends
-        plain = zlib.crc32(word.encode("utf-8", "replace")) + 4
-        return (NAME if core[:1].isupper() and not core.isupper() else plain), plain, ends
+            return UNIT, UNIT, ends, plain
+        return (NAME if core[:1].isupper() and not core.isupper() else plain), plain, ends, plain
 
-    def __call__(self, text: str) -> tuple[list[str], np.ndarray]:
-        """Raw words of a text and their template codes."""
+    def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
+        """Template codes and literal codes of a text's words."""
         words, known = text.split(), self.known
         if len(known) > REMEMBERED:
             known.clear()
@@ -73,102 +78,158 @@ class Templates:
         except KeyError:
             known.update((word, self.code(word)) for word in set(words) if word not in known)
             codes = list(map(known.__getitem__, words))
-        inside, start, ends = np.array(codes, dtype=np.int64).reshape(-1, 3).T
+        inside, start, ends, literal = np.array(codes, dtype=np.int64).reshape(-1, 4).T
         opens = np.concatenate(([True], ends[:-1] == 1))[:len(words)]
-        return words, np.where(opens, start, inside)
+        return np.where(opens, start, inside), literal
 
 
-def window_hashes(codes: np.ndarray, size: int) -> np.ndarray:
-    """A 64-bit hash of every run of ``size`` codes; runs with a majority of placeholders get 0."""
-    n = len(codes) - size + 1
-    if n < 1:
-        return np.zeros(0, dtype=np.int64)
+def run_hashes(codes: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``size`` codes."""
+    n = max(0, len(codes) - size + 1)
     mixed = codes.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
     mixed ^= mixed >> np.uint64(29)
     hashes = np.full(n, size, dtype=np.uint64)
     for i in range(size):
         hashes = hashes * np.uint64(0xD6E8FEB86659FD93) + mixed[i:n + i]
-    hashes ^= hashes >> np.uint64(32)
+    return hashes ^ hashes >> np.uint64(32)
+
+
+def window_hashes(codes: np.ndarray, literals: np.ndarray, size: int = WINDOW) -> np.ndarray:
+    """A hash of every window: of its template, or of its literal words if most of them are placeholders."""
+    if len(codes) < size:
+        return np.zeros(0, dtype=np.uint64)
     filled = np.concatenate(([0], np.cumsum(codes > NAME)))
-    return np.where((filled[size:] - filled[:-size]) * 2 >= size, hashes, 0).astype(np.int64)
+    return np.where((filled[size:] - filled[:-size]) * 2 >= size, run_hashes(codes, size), run_hashes(literals, size))
+
+
+@dataclass
+class Benchmark:
+    """Codes of all items, and their windows (hash, item number, place) by hash."""
+
+    names: list[Any]
+    codes: list[np.ndarray]
+    literals: list[np.ndarray]
+    hashes: np.ndarray
+    item: np.ndarray
+    place: np.ndarray
+
+    def marked(self) -> np.ndarray:
+        """Bit table of the hashes' first bits, which tells most other windows apart at once."""
+        table = np.zeros(1 << TABLE_BITS, dtype=bool)
+        table[self.hashes >> np.uint64(64 - TABLE_BITS)] = True
+        return table
+
+
+def read_benchmark(rows: list[tuple[Any, str | None]]) -> Benchmark:
+    """The searchable form of (item, text) rows."""
+    templates = Templates()
+    coded = [(name, *templates(text or "")) for name, text in rows]
+    coded = [c for c in coded if len(c[1]) >= MIN_WORDS]
+    windows = [window_hashes(codes, literals) for _, codes, literals in coded]
+    hashes = np.concatenate([np.zeros(0, dtype=np.uint64), *windows])
+    sizes = np.array([len(w) for w in windows], dtype=np.int64)
+    item = np.repeat(np.arange(len(windows)), sizes)
+    place = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+    order = np.argsort(hashes, kind="stable")
+    return Benchmark([c[0] for c in coded], [c[1] for c in coded], [c[2] for c in coded],
+                     hashes[order], item[order], place[order])
+
+
+def best_alignment(item: tuple[np.ndarray, np.ndarray], doc: tuple[np.ndarray, np.ndarray], place: np.ndarray,
+                   item_place: np.ndarray, min_share: float) -> tuple[bool, float] | None:
+    """(exact, share) of the best place of an item in a document, or None if it stands nowhere.
+
+    Both texts are given as template and literal codes. The shared windows lie
+    on diagonals (place in the document minus place in the item). Each diagonal
+    is tried as the main one; words inserted or left out lead to others close by.
+    """
+    (codes, literals), (doc_codes, doc_literals) = item, doc
+    n, best, words = len(codes), None, np.arange(len(codes))
+    shift = place - item_place
+    diagonals, counts = np.unique(shift, return_counts=True)
+    for main in diagonals[np.argsort(-counts, kind="stable")]:
+        away = np.abs(shift - main)
+        near = np.flatnonzero(away <= max(2, n // 5))
+        near = near[np.lexsort((away[near], item_place[near]))]
+        starts, first = np.unique(item_place[near], return_index=True)
+        lines = shift[near][first]
+        before = np.searchsorted(starts, words, side="right") - 1
+        left = lines[np.maximum(before, 0)]
+        inside = (before >= 0) & (words - starts[before] < WINDOW)
+        right = np.where(inside, left, lines[np.minimum(before + 1, len(lines) - 1)])
+
+        def fits(line: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+            """Which words are equal and which fit the template on their diagonals, and the document's words there."""
+            at = words + line
+            there, at = (at >= 0) & (at < len(doc_codes)), np.clip(at, 0, len(doc_codes) - 1)
+            return there & (doc_literals[at] == literals), there & (doc_codes[at] == codes), doc_literals[at]
+
+        equal, alike, found = fits(left)
+        same = equal | fits(right)[0]
+        # Another value counts where the diagonal is certain: beside equal ordinary words.
+        certain = np.convolve(equal & (codes > NAME), np.ones(5), "full")[2:n + 2] > 0
+        swapped = alike & ~same & (left == right) & (inside | certain)
+        valued = (codes <= NAME) & (same | swapped)
+        pairs = set(zip(literals[valued].tolist(), np.where(same, literals, found)[valued].tolist(), strict=True))
+        fitting = int((same | swapped).sum())
+        if (fitting >= max(min_share * n, min(n, LEAST_FITTING))
+                and len({a for a, _ in pairs}) == len({b for _, b in pairs}) == len(pairs)):
+            best = max(best or (False, 0.0), (not swapped.any(), fitting / n))
+            if best == (True, 1.0):
+                break
+    return best
 
 
-def template_windows(rows: DataFrame, key: str, text: str, sizes: list[int], wanted: bytes | None = None) -> DataFrame:
-    """(key, window, place, n_words, slots) for windows of the given sizes.
+def benchmark_matches(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
+                      item: str = "item_id", question: str = "text", min_share: float = 0.5) -> DataFrame:
+    """Documents that hold a benchmark item: (key, item, share, exact).
 
-    ``slots`` holds the values behind the window's placeholders. With
-    ``wanted``, a packed bit table, only windows whose hash is marked in it.
-    Without it, texts shorter than the largest size give one window of their
-    own length.
+    ``share`` is the part of the item's words that fit the document in one
+    alignment, at least ``min_share`` and ``LEAST_FITTING`` words (all, if the
+    item has fewer). ``exact`` tells whether all placeholders that fit have the
+    item's own values; if not, each value was replaced consistently.
     """
-    ship_package(rows.sparkSession)
-    shared = rows.sparkSession.sparkContext.broadcast(wanted)
-    chosen = rows.select(F.col(key).alias("key"), F.col(text).alias("text"))
-    schema = StructType([StructField(key, chosen.schema["key"].dataType), *StructType.fromDDL(
-        "window long, place int, n_words int, slots array<string>").fields])
+    spark = docs.sparkSession
+    ship_package(spark)
+    shared = spark.sparkContext.broadcast(read_benchmark(
+        [tuple(row) for row in benchmark.select(item, question).collect()]))
+    chosen = docs.select(F.col(key).alias("key"), F.col(text).alias("text"))
+    schema = StructType([StructField(key, chosen.schema["key"].dataType),
+                         StructField(item, benchmark.schema[item].dataType),
+                         *StructType.fromDDL("share double, exact boolean").fields])
     arrow = to_arrow_schema(schema)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        templates = Templates()
-        marked = None if shared.value is None else np.unpackbits(
-            np.frombuffer(shared.value, dtype=np.uint8), bitorder="little").view(bool)
+        templates, items = Templates(), shared.value
+        marked = items.marked()
         for batch in batches:
             for keys, texts in text_slices(batch):
                 found: list[tuple] = []
                 for row, text in enumerate(texts):
-                    words, codes = templates(text or "")
-                    for size in sizes if marked is not None else [min(max(sizes), len(words))]:
-                        hashes = window_hashes(codes, size) if size >= MIN_WORDS else codes[:0]
-                        keep = hashes != 0
-                        if marked is not None:
-                            keep &= marked[hashes >> np.int64(64 - TABLE_BITS) & np.int64((1 << TABLE_BITS) - 1)]
-                        for at in np.flatnonzero(keep).tolist():
-                            slots = [words[at + i].strip(PUNCTUATION).lower()
-                                     for i in np.flatnonzero(codes[at:at + size] <= NAME)]
-                            found.append((row, int(hashes[at]), at, len(words), slots))
+                    doc = templates(text or "")
+                    hashes = window_hashes(*doc)
+                    at = np.flatnonzero(marked[hashes >> np.uint64(64 - TABLE_BITS)])
+                    if not at.size:
+                        continue
+                    low = np.searchsorted(items.hashes, hashes[at], side="left")
+                    sizes = np.searchsorted(items.hashes, hashes[at], side="right") - low
+                    hits = np.arange(sizes.sum()) + np.repeat(low - np.cumsum(sizes) + sizes, sizes)
+                    places, owners = np.repeat(at, sizes), items.item[hits]
+                    for number in np.unique(owners).tolist():
+                        own = owners == number
+                        best = best_alignment((items.codes[number], items.literals[number]), doc, places[own],
+                                              items.place[hits[own]], min_share)
+                        if best:
+                            found.append((row, items.names[number], best[1], best[0]))
                 if found:
                     row, *columns = zip(*found, strict=True)
                     yield pa.RecordBatch.from_arrays(
                         [keys.take(pa.array(row)), *[pa.array(c, f.type) for c, f in zip(columns, list(arrow)[1:],
                                                                                        strict=True)]], schema=arrow)
 
-    return chosen.mapInArrow(run, schema)
-
-
-def benchmark_matches(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id", text: str = "text",
-                      item: str = "item_id", question: str = "text", window: int = WINDOW,
-                      min_share: float = 0.5) -> DataFrame:
-    """Documents that hold a benchmark item: (key, item, share, exact).
-
-    ``share`` is the part of the item's windows found in the document, at least
-    ``min_share``. ``exact`` tells whether all placeholders have the item's own
-    values; if not, each value was replaced consistently.
-    """
-    items = template_windows(benchmark, item, question, [window]).select(
-        F.col(item).alias("item"), "window", F.col("place").alias("item_place"),
-        F.col("n_words").alias("item_words"), F.col("slots").alias("item_slots"))
-    sizes = [row[0] for row in items.select(F.least("item_words", F.lit(window))).distinct().collect()]
-    # The table comes to the driver as 64-bit words, of which there is a fixed number.
-    bit = F.shiftrightunsigned("window", 64 - TABLE_BITS)
-    words = items.groupBy(F.shiftright(bit, 6).alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, cast(shiftrightunsigned(window, {64 - TABLE_BITS}) & 63 as int))")).alias("bits"))
-    table = np.zeros(1 << TABLE_BITS - 6, dtype="<i8")
-    for row in words.collect():
-        table[row.word] = row.bits
-    found = template_windows(docs, key, text, sorted(sizes), table.tobytes())
-    pairs = found.withColumnRenamed(key, "doc").join(items, "window")
-    slots = F.arrays_zip(F.col("item_slots").alias("asked"), F.col("slots").alias("found"))
-    matches = pairs.groupBy("doc", "item").agg(
-        F.countDistinct("item_place").alias("places"),
-        F.first("item_words").alias("item_words"),
-        F.array_distinct(F.flatten(F.collect_set(slots))).alias("values"))
-    windows = F.greatest(F.col("item_words") - window + 1, F.lit(1))
-    n_values = F.size("values")
-    consistent = ((F.size(F.array_distinct(F.col("values.asked"))) == n_values)
-                  & (F.size(F.array_distinct(F.col("values.found"))) == n_values))
-    return (matches.filter(consistent & (F.col("places") >= windows * min_share))
-            .select(F.col("doc").alias(key), F.col("item").alias(item), (F.col("places") / windows).alias("share"),
-                    F.forall("values", lambda v: v["asked"] == v["found"]).alias("exact")))
+    # Rows that repeat a key are one document.
+    best = F.max(F.struct("exact", "share")).alias("best")
+    return chosen.mapInArrow(run, schema).groupBy(key, item).agg(best).select(key, item, "best.share", "best.exact")
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,6 +62,21 @@ def test_reworded_questions_are_found(spark):
     assert benchmark_matches(no_documents(spark), benchmark.limit(0)).count() == 0
 
 
+def leaks(spark, texts, items):
+    """(document, item) pairs that are found, both numbered from 0."""
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    return {(r.doc_id, r.item_id) for r in benchmark_matches(documents(spark, texts), benchmark).collect()}
+
+
+def test_each_place_of_a_question_is_judged_alone(spark):
+    repeating = " ".join(f"the shop on the corner sells one large box of {fruit} for {price} coins,"
+                         for fruit, price in (("plums", 3), ("figs", 5), ("dates", 9)))
+    changed = QUESTION.replace("Tomas", "Ilse").replace("12", "75")
+    stray = "Yesterday a farmer named Olaf sells 99 crates of pears each morning. " + prose(5, 80) + ". "
+    assert leaks(spark, [repeating, f"{QUESTION} {changed}", stray + QUESTION], [repeating, QUESTION]) == {
+        (0, 0), (1, 1), (2, 1)}
+
+
 def test_edit_distance_equals_full_table():
     pick = random.Random(3)
     for _ in range(300):
