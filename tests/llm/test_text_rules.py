@@ -77,6 +77,11 @@ def test_each_place_of_a_question_is_judged_alone(spark):
         (0, 0), (1, 1), (2, 1)}
 
 
+def test_questions_full_of_numbers_and_names_are_found(spark):
+    sums = "Add 12 + 7 km, 30 - 4 km and 9 * 8 km for Tomas, Ilse, Olaf Berg and Mia Lund: 3 5 8 13 21"
+    assert leaks(spark, [prose(1, 30) + ". " + sums, prose(2, 90)], [sums]) == {(0, 0)}
+
+
 def test_edit_distance_equals_full_table():
     pick = random.Random(3)
     for _ in range(300):
