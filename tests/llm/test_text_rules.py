@@ -82,6 +82,14 @@ def test_questions_full_of_numbers_and_names_are_found(spark):
     assert leaks(spark, [prose(1, 30) + ". " + sums, prose(2, 90)], [sums]) == {(0, 0)}
 
 
+def test_lightly_edited_questions_are_found(spark):
+    item = prose(8, 16).split()
+    edited = [" ".join([*item[:i], "edited", *item[i + 1:]]) for i in range(16)]
+    longer = " ".join([*item[:5], "put", "in", *item[5:]])
+    texts = [prose(9, 40) + " " + t + " " + prose(10, 40) for t in [*edited, longer]]
+    assert leaks(spark, texts, [" ".join(item)]) == {(i, 0) for i in range(17)}
+
+
 def test_edit_distance_equals_full_table():
     pick = random.Random(3)
     for _ in range(300):
