@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from rowcraft.operators.components import connected_components
 from rowcraft.operators.joins import key_join, pair_join
+from rowcraft.operators.page_rank import page_ranks
 from rowcraft.sources.tables import load_table
 
 _COLUMNS = "l.link_id, l.link_key, l.source, l.target, v.id, v.value"
@@ -91,3 +92,8 @@ def link_clusters(links: DataFrame) -> DataFrame:
 def link_clusters_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clusters of connected pages in ``links``."""
     return link_clusters(load_table(spark, data_dir, "links"))
+
+
+def link_page_ranks_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank of every page that ``links`` names, by the links of other well-linked pages."""
+    return page_ranks(load_table(spark, data_dir, "links"))

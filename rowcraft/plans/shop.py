@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, IntegerType, LongType, StructField, StructType
 
 from rowcraft.operators import aggregates, partitions, user_functions
+from rowcraft.operators.ranges import exact_quantiles
 from rowcraft.sources.tables import load_table, replace_table, result_path
 
 # Rounded money per recorded customer: exact decimal sum, halves toward +infinity.
@@ -303,3 +304,29 @@ def products_bought_together(order_lines: DataFrame) -> DataFrame:
 def products_bought_together_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of products bought in the same order of ``order_lines``."""
     return products_bought_together(load_table(spark, data_dir, "order_lines"))
+
+
+# Exact spread of prices per product.
+PRODUCT_PRICE_QUANTILES_SQL = """
+SELECT lower(trim(product)) AS product, CAST(count(*) AS BIGINT) AS n_prices,
+       quantile_disc(price_each, 0.05) AS p5, quantile_disc(price_each, 0.25) AS p25,
+       quantile_disc(price_each, 0.5) AS p50, quantile_disc(price_each, 0.75) AS p75,
+       quantile_disc(price_each, 0.95) AS p95
+FROM order_lines WHERE trim(product) <> '' AND price_each IS NOT NULL AND NOT isnan(price_each)
+GROUP BY 1
+"""
+
+
+def product_price_quantiles(order_lines: DataFrame) -> DataFrame:
+    """Prices that 5, 25, 50, 75 and 95 percent of a product's lines do not exceed.
+
+    Products are compared without case and surrounding spaces.
+    """
+    prices = order_lines.where(~F.isnan("price_each")).select(
+        F.nullif(F.lower(F.trim("product")), F.lit("")).alias("product"), "price_each")
+    return exact_quantiles(prices, "product", "price_each", {f"p{n}": n for n in (5, 25, 50, 75, 95)}, "n_prices")
+
+
+def product_price_quantiles_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spread of prices of every product in ``order_lines``."""
+    return product_price_quantiles(load_table(spark, data_dir, "order_lines"))

@@ -116,15 +116,18 @@ def all_strings(names: Sequence[str]) -> StructType:
     return StructType([StructField(n, StringType()) for n in names])
 
 
-def _fits_int(c: Column) -> Column:
+def fits_int(c: Column) -> Column:
+    """Whether a text is a 32-bit whole number."""
     return c.rlike(WHOLE_NUMBER_PATTERN) & c.try_cast("int").isNotNull()
 
 
-def _fits_long(c: Column) -> Column:
+def fits_long(c: Column) -> Column:
+    """Whether a text is a 64-bit whole number."""
     return c.rlike(WHOLE_NUMBER_PATTERN) & c.try_cast("bigint").isNotNull()
 
 
-def _fits_double(c: Column) -> Column:
+def fits_double(c: Column) -> Column:
+    """Whether a text is a decimal number."""
     return c.rlike(DECIMAL_NUMBER_PATTERN) & c.try_cast("double").isNotNull()
 
 
@@ -140,9 +143,9 @@ def infer_types(texts: DataFrame, columns: Sequence[str]) -> StructType:
         present = c.isNotNull()
         checks += [
             F.max(present.cast("int")).alias(f"{name}__any"),
-            F.min(F.when(present, _fits_int(c).cast("int"))).alias(f"{name}__int"),
-            F.min(F.when(present, _fits_long(c).cast("int"))).alias(f"{name}__long"),
-            F.min(F.when(present, _fits_double(c).cast("int"))).alias(f"{name}__double"),
+            F.min(F.when(present, fits_int(c).cast("int"))).alias(f"{name}__int"),
+            F.min(F.when(present, fits_long(c).cast("int"))).alias(f"{name}__long"),
+            F.min(F.when(present, fits_double(c).cast("int"))).alias(f"{name}__double"),
         ]
     flags = texts.agg(*checks).first()
     fields = []
