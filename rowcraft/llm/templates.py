@@ -10,10 +10,11 @@ re-parameterised question replaces each value of the item by one other value
 throughout, while a chance match mixes them up.
 
 Windows made up mostly of placeholders would fit anywhere and are looked up by
-their literal words. The benchmark is held in memory by every task, about 40
-bytes a word. Defined results for odd rows: null, empty and very short texts
-match nothing; items with fewer than ``MIN_WORDS`` words are not searched for;
-items with equal text are each reported.
+their literal words. Items of fewer words than a window are found where exactly
+their words stand. Every task holds the benchmark in memory, about 40 bytes a
+word; a very large one is searched for in parts of bounded size, one after the
+other. Defined results for odd rows: null and empty texts match nothing, and
+items without words are not searched for; items with equal text are each reported.
 """
 
 from __future__ import annotations
@@ -21,6 +22,8 @@ from __future__ import annotations
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
+from itertools import islice
 from typing import Any
 
 import numpy as np
@@ -32,10 +35,11 @@ from pyspark.sql.types import StructField, StructType
 
 from rowcraft.deploy import ship_package
 from rowcraft.llm.text_batches import text_slices
-from rowcraft.sources.tables import load_table
+from rowcraft.sources.tables import load_table, work_dir
 
 WINDOW = 5
-MIN_WORDS = 5
+# Characters of benchmark text that are searched for in one pass over the documents.
+PART_CHARS = 100_000_000
 LEAST_FITTING = 8
 TABLE_BITS = 24
 
@@ -53,8 +57,10 @@ class Templates:
     """Template codes of raw words; remembers the words it has seen, up to a fixed number."""
 
     def __init__(self) -> None:
-        # Raw word: (code inside a sentence, code at its start, whether a sentence ends after it, literal code).
-        self.known: dict[str, tuple[int, int, int, int]] = {}
+        # The number of a raw word, and by number its codes: inside a sentence, at its start, whether a sentence
+        # ends after it, and the literal code.
+        self.known: dict[str, int] = {}
+        self.codes = np.zeros((4, 1024), dtype=np.int64)
 
     def code(self, raw: str) -> tuple[int, int, int, int]:
         """Both codes of a raw word, whether a sentence ends with it, and the code of the word itself."""
@@ -70,18 +76,26 @@ class Templates:
 
     def __call__(self, text: str) -> tuple[np.ndarray, np.ndarray]:
         """Template codes and literal codes of a text's words."""
-        words, known = text.split(), self.known
-        if len(known) > REMEMBERED:
-            known.clear()
-        try:
-            codes = list(map(known.__getitem__, words))
-        except KeyError:
-            known.update((word, self.code(word)) for word in set(words) if word not in known)
-            codes = list(map(known.__getitem__, words))
-        inside, start, ends, literal = np.array(codes, dtype=np.int64).reshape(-1, 4).T
+        words = text.split()
+        if len(self.known) > REMEMBERED:
+            # The words met last are mostly rare ones.
+            self.known = dict(islice(self.known.items(), REMEMBERED // 2))
+        new = set(words).difference(self.known)
+        if new:
+            self.remember(new)
+        at = np.fromiter(map(self.known.__getitem__, words), dtype=np.int64, count=len(words))
+        inside, start, ends, literal = (column[at] for column in self.codes)
         opens = np.concatenate(([True], ends[:-1] == 1))[:len(words)]
         return np.where(opens, start, inside), literal
 
+    def remember(self, words: set[str]) -> None:
+        """Give new words the next numbers."""
+        first, last = len(self.known), len(self.known) + len(words)
+        if last > self.codes.shape[1]:
+            self.codes = np.concatenate((self.codes, np.zeros((4, last), dtype=np.int64)), axis=1)
+        self.codes[:, first:last] = np.array([self.code(word) for word in words], dtype=np.int64).T
+        self.known.update(zip(words, range(first, last), strict=True))
+
 
 def run_hashes(codes: np.ndarray, size: int) -> np.ndarray:
     """A 64-bit hash of every run of ``size`` codes."""
@@ -112,6 +126,14 @@ class Benchmark:
     hashes: np.ndarray
     item: np.ndarray
     place: np.ndarray
+    short: dict[int, dict[int, list[int]]]
+
+    def stated(self, literals: np.ndarray) -> set[int]:
+        """Numbers of the short items whose words stand in a text, given as literal codes."""
+        found = set()
+        for size, items in self.short.items():
+            found.update(*map(items.__getitem__, items.keys() & set(run_hashes(literals, size).tolist())))
+        return found
 
     def marked(self) -> np.ndarray:
         """Bit table of the hashes' first bits, which tells most other windows apart at once."""
@@ -124,7 +146,11 @@ def read_benchmark(rows: list[tuple[Any, str | None]]) -> Benchmark:
     """The searchable form of (item, text) rows."""
     templates = Templates()
     coded = [(name, *templates(text or "")) for name, text in rows]
-    coded = [c for c in coded if len(c[1]) >= MIN_WORDS]
+    short: dict[int, dict[int, list[int]]] = {}
+    for number, (_, codes, literals) in enumerate(coded):
+        if 0 < len(codes) < WINDOW:
+            same = short.setdefault(len(codes), {}).setdefault(int(run_hashes(literals, len(codes))[0]), [])
+            same.append(number)
     windows = [window_hashes(codes, literals) for _, codes, literals in coded]
     hashes = np.concatenate([np.zeros(0, dtype=np.uint64), *windows])
     sizes = np.array([len(w) for w in windows], dtype=np.int64)
@@ -132,7 +158,7 @@ def read_benchmark(rows: list[tuple[Any, str | None]]) -> Benchmark:
     place = np.arange(len(hashes)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
     order = np.argsort(hashes, kind="stable")
     return Benchmark([c[0] for c in coded], [c[1] for c in coded], [c[2] for c in coded],
-                     hashes[order], item[order], place[order])
+                     hashes[order], item[order], place[order], short)
 
 
 def best_alignment(item: tuple[np.ndarray, np.ndarray], doc: tuple[np.ndarray, np.ndarray], place: np.ndarray,
@@ -189,6 +215,21 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
     item has fewer). ``exact`` tells whether all placeholders that fit have the
     item's own values; if not, each value was replaced consistently.
     """
+    size = benchmark.agg(F.sum(F.length(question))).first()[0] or 0
+    parts = size // PART_CHARS + 1
+    if parts == 1:
+        return part_matches(docs, benchmark, key, text, item, question, min_share)
+    work_dir(docs.sparkSession)
+    place = F.pmod(F.xxhash64(question), F.lit(parts))
+    # Each part is searched for before the next one is read.
+    found = [part_matches(docs, benchmark.filter(place == number), key, text, item, question, min_share).checkpoint()
+             for number in range(parts)]
+    return reduce(DataFrame.union, found)
+
+
+def part_matches(docs: DataFrame, benchmark: DataFrame, key: str, text: str, item: str, question: str,
+                 min_share: float) -> DataFrame:
+    """``benchmark_matches`` for a benchmark that fits in a task's memory."""
     spark = docs.sparkSession
     ship_package(spark)
     shared = spark.sparkContext.broadcast(read_benchmark(
@@ -208,6 +249,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, key: str = "doc_id"
                 for row, text in enumerate(texts):
                     doc = templates(text or "")
                     hashes = window_hashes(*doc)
+                    found += [(row, items.names[number], 1.0, True) for number in items.stated(doc[1])]
                     at = np.flatnonzero(marked[hashes >> np.uint64(64 - TABLE_BITS)])
                     if not at.size:
                         continue

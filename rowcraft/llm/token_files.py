@@ -13,10 +13,12 @@ from __future__ import annotations
 
 import os
 import re
+import string
 import struct
 import zlib
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -37,7 +39,7 @@ HEADER = struct.Struct("<4sIQQQQq")
 # Number count, low width, bytes of low bits, bytes of high bits.
 SEQUENCE = struct.Struct("<QQQQ")
 REMEMBERED = 1_000_000
-ENDINGS = ".,!?;:"
+ENDINGS = string.punctuation
 
 # A word with the blank before it, or white space. The tokenizer never joins
 # characters across these pieces, so each piece can be encoded once and kept.
@@ -54,43 +56,53 @@ class TextEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
         self.dtype = np.dtype("<u2" if self.tokenizer.get_vocab_size() <= 1 << 16 else "<u4")
         self.known: dict[str, bytes] = {}
+        # Texts that spell out a special token are encoded whole, since that token may join several pieces.
+        self.special = [token.content for token in self.tokenizer.get_added_tokens_decoder().values()]
         # Whether an id's token begins with a blank, which the vocabulary writes as this letter.
         self.opens = np.zeros(self.tokenizer.get_vocab_size(), dtype=bool)
         self.opens[[i for token, i in self.tokenizer.get_vocab().items() if token.startswith("\u0120")]] = True
 
     def __call__(self, texts: list[str]) -> list[bytes]:
         """Each text's ids as little-endian numbers."""
-        pieces = list(map(PIECES.findall, texts))
         if len(self.known) > REMEMBERED:
-            self.known.clear()
-        self.learn([piece for piece in set().union(*pieces) if piece not in self.known])
-        return [b"".join(map(self.known.__getitem__, some)) for some in pieces]
-
-    def learn(self, pieces: list[str]) -> None:
+            # The pieces met first are mostly the frequent ones.
+            self.known = dict(islice(self.known.items(), REMEMBERED // 2))
+        whole = [any(token in text for token in self.special) for text in texts]
+        pieces = [[] if one else PIECES.findall(text) for one, text in zip(whole, texts, strict=True)]
+        self.learn(set().union(*pieces).difference(self.known))
+        return [self.encode([text])[0] if one else b"".join(map(self.known.__getitem__, some))
+                for one, text, some in zip(whole, texts, pieces, strict=True)]
+
+    def encode(self, texts: list[str]) -> list[bytes]:
+        """Ids of texts straight from the tokenizer."""
+        return [np.array(found.ids, dtype=self.dtype).tobytes()
+                for found in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def learn(self, pieces: set[str]) -> None:
         """Encode new pieces.
 
         The tokenizer separates the punctuation after a word from it, so the
         two are encoded apart. Words with their blank are encoded as one text;
         the ids of each begin at a token with a blank.
         """
-        ended = [(piece, word) for piece in pieces if (word := piece.rstrip(ENDINGS)) != piece and word[-1:].isalnum()]
-        if ended:
-            self.learn([part for part in {part for piece, word in ended for part in (word, piece[len(word):])}
-                        if part not in self.known])
-            self.known.update((piece, self.known[word] + self.known[piece[len(word):]]) for piece, word in ended)
-        words = [piece for piece in pieces if piece not in self.known and piece[0] == " " and piece[1:].strip()]
+        words, ended, rest = [], [], []
+        for piece in pieces:
+            if piece[-1] in ENDINGS and (word := piece.rstrip(ENDINGS))[-1:].isalnum():
+                ended.append((piece, word, piece[len(word):]))
+            else:
+                (words if piece[0] == " " and piece[1:].strip() else rest).append(piece)
         if words:
             ids = self.tokenizer.encode_batch_fast(["".join(words)], add_special_tokens=False)[0].ids
             ids = np.array(ids, dtype=self.dtype)
             starts = (np.append(np.flatnonzero(self.opens[ids]), len(ids)) * self.dtype.itemsize).tolist()
             self.known.update(zip(words, map(ids.tobytes().__getitem__, map(slice, starts[:-1], starts[1:])),
                                   strict=True))
-        rest = [piece for piece in pieces if piece not in self.known]
-        for piece, found in zip(rest, self.tokenizer.encode_batch_fast(rest, add_special_tokens=False), strict=True):
-            self.known[piece] = np.array(found.ids, dtype=self.dtype).tobytes()
+        self.known.update(zip(rest, self.encode(rest), strict=True))
+        if ended:
+            self.learn({part for _, word, ending in ended for part in (word, ending)}.difference(self.known))
+            self.known.update([(piece, self.known[word] + self.known[ending]) for piece, word, ending in ended])
 
 
 @lru_cache(maxsize=1)

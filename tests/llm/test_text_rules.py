@@ -90,6 +90,19 @@ def test_lightly_edited_questions_are_found(spark):
     assert leaks(spark, texts, [" ".join(item)]) == {(i, 0) for i in range(17)}
 
 
+def test_short_items_are_found_by_their_exact_words(spark):
+    texts = [f"{prose(1, 20)}. Who wrote it? {prose(2, 9)}", "who   wrote\nIT", "Who wrote that?", "wrote it", "Really?"]
+    items = ["Who wrote it?", "Really", "", None, prose(4, 30), "who wrote it"]
+    assert leaks(spark, texts, items) == {(0, 0), (1, 0), (0, 5), (1, 5), (4, 1)}
+
+
+def test_large_benchmarks_are_searched_for_in_parts(spark, monkeypatch):
+    monkeypatch.setattr("rowcraft.llm.templates.PART_CHARS", 150)
+    items = [prose(i, 15) for i in range(12)]
+    assert leaks(spark, [f"{prose(50 + i, 40)} {item}" for i, item in enumerate(items)], items) == {
+        (i, i) for i in range(12)}
+
+
 def test_edit_distance_equals_full_table():
     pick = random.Random(3)
     for _ in range(300):
