@@ -8,10 +8,14 @@ move, so it follows the edit similarity of two texts.
 
 Texts that share a sketch are candidates. In a bucket of equal sketches each
 text is compared with its neighbours in the order of its other sketches and
-with a text from the bucket's densest spot, so the work grows with the bucket
-and not with its square. Equal texts are put together first and take part
-once. Two texts are linked if they share four fifths of their shingles and can
-be aligned with at most a fifth of their words edited.
+with a text from the bucket's densest spot, which brings groups of near copies
+together. In a crowded bucket other pairs may remain, as among letters written
+from one form. They are found by their rarest shingles: two texts as similar as
+asked for cannot differ in all of these. Texts that are in one class already are
+not compared again, so the work never grows with the square of a group of
+copies. Equal texts are put together first and take part once. Two texts are
+linked if they share four fifths of their shingles and can be aligned with at
+most a fifth of their words edited.
 
 Defined results for odd rows: null and empty texts are equal texts; texts of
 fewer than five words match equal texts only; rows with a repeated key are one
@@ -22,12 +26,11 @@ from __future__ import annotations
 
 import re
 import zlib
-from bisect import bisect_left
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from rowcraft.deploy import ship_package
@@ -121,7 +124,11 @@ def order_sketches(texts: list[np.ndarray], sketches: int = SKETCHES, kept: int
 
 
 def candidate_pairs(sketches: DataFrame, neighbours: int = NEIGHBOURS) -> DataFrame:
-    """Distinct (a, b) of texts that share a sketch, from (text, sketch array), linear in the number of texts."""
+    """Distinct (a, b, bucket) of texts that share a sketch, from (text, sketch array), linear in the number of texts.
+
+    A row with a = b marks a text that was not compared with all others of the
+    bucket; in the other rows the bucket is null.
+    """
     following = [F.element_at("sketch", F.pmod(F.col("number") + i, F.lit(SKETCHES)).cast("int") + 1).alias(f"next{i}")
                  for i in (1, 2)]
     rows = (sketches.select("text", "sketch", F.posexplode("sketch").alias("number", "value"))
@@ -130,7 +137,7 @@ def candidate_pairs(sketches: DataFrame, neighbours: int = NEIGHBOURS) -> DataFr
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # The last rows before a batch, and the densest text so far of the bucket that goes on.
-        before, centre = np.zeros((4, 0), dtype=np.int64), None
+        before, centre, first_bucket = np.zeros((4, 0), dtype=np.int64), None, None
         for batch in batches:
             rows = np.stack([c.to_numpy() for c in batch.columns])
             if not rows.shape[1]:
@@ -140,7 +147,14 @@ def candidate_pairs(sketches: DataFrame, neighbours: int = NEIGHBOURS) -> DataFr
             for step in range(1, neighbours + 1):
                 same = np.flatnonzero(joined[0, step:] == joined[0, :-step])
                 pairs.append(np.stack((joined[3, same], joined[3, same + step])))
-            before = joined[:, -neighbours:]
+            # The first and last bucket of a task may go on in another one.
+            if first_bucket is None:
+                first_bucket = rows[0, 0]
+            far = joined[0, neighbours + 1:] == joined[0, :-neighbours - 1]
+            alone = np.concatenate((joined[:, neighbours + 1:][:, far], joined[:, :-neighbours - 1][:, far],
+                                    rows[:, rows[0] == first_bucket]), axis=1)
+            yield marked(alone)
+            before = joined[:, -neighbours - 1:]
             # Runs of texts that also share the next two sketches; the longest run of a bucket is its centre.
             opens = np.flatnonzero(np.concatenate(([True], (rows[:3, 1:] != rows[:3, :-1]).any(axis=0))))
             size, bucket, text = np.diff(np.append(opens, rows.shape[1])), rows[0, opens], rows[3, opens]
@@ -155,9 +169,54 @@ def candidate_pairs(sketches: DataFrame, neighbours: int = NEIGHBOURS) -> DataFr
             a, b = np.concatenate(pairs, axis=1)
             a, b = np.minimum(a, b), np.maximum(a, b)
             a, b = np.unique(np.stack((a, b))[:, a != b], axis=1)
-            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b)], names=["a", "b"])
+            yield pa.RecordBatch.from_arrays([pa.array(a), pa.array(b), pa.nulls(len(a), pa.int64())], names=names)
+        if before.size:
+            yield marked(before[:, before[0] == before[0, -1]])
+
+    def marked(rows: np.ndarray) -> pa.RecordBatch:
+        """Rows that mark texts as not compared with all of their bucket."""
+        return pa.RecordBatch.from_arrays([pa.array(rows[3]), pa.array(rows[3]), pa.array(rows[0])], names=names)
+
+    names = ["a", "b", "bucket"]
+    return (rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            .mapInArrow(run, "a long, b long, bucket long").distinct())
 
-    return rows.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(run, "a long, b long").distinct()
+
+def rare_shingle_pairs(codes: DataFrame, threshold: float = MIN_SIMILARITY) -> DataFrame:
+    """Distinct (a, b) of texts that may share ``threshold`` of their shingles, from (key, codes, class).
+
+    All shingles are put in one order, the rarest first. Two texts that are
+    similar enough share a shingle among the first ones of each: about a ninth
+    of the shorter and a fifth of the longer text. Only texts of different
+    classes meet: they are joined where the hashes of their classes part.
+    """
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(batch.num_rows):
+                found = np.unique(shingle_hashes(np.frombuffer(batch.column(1)[row].as_py(), np.uint32)))
+                same = [pa.array(np.full(len(found), v)) for v in (batch.column(0)[row].as_py(), len(found),
+                                                                   batch.column(2)[row].as_py())]
+                yield pa.RecordBatch.from_arrays([*same, pa.array(found.view(np.int64))],
+                                                 names=["key", "n", "class", "shingle"])
+
+    held = codes.select("key", "codes", "class").mapInArrow(run, "key long, n long, class long, shingle long").checkpoint()
+    known = held.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
+    repeated = held.join(known, "shingle")
+    # Shingles of one text only come first in the order and match nothing.
+    text = Window.partitionBy("key")
+    place = F.row_number().over(text.orderBy("texts", "shingle")) + F.col("n") - F.count(F.lit(1)).over(text)
+    least = F.lit(threshold - 1e-9) * F.col("n")
+    first = repeated.withColumn("place", place).filter(F.col("place") <= F.col("n") - F.ceil(least) + 1)
+    mixed = first.groupBy("shingle").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
+    first = first.join(mixed.select("shingle"), "shingle").withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(31))))
+    branch = F.expr("shiftrightunsigned(xxhash64(class), 63 - level)")
+    shorter = first.filter(F.col("place") <= F.col("n") - F.ceil(least * 2 / (1 + threshold)) + 1).select(
+        "shingle", "level", branch.alias("branch"), F.col("key").alias("a"), F.col("n").alias("n_a"))
+    longer = first.select("shingle", "level", branch.bitwiseXOR(F.lit(1)).alias("branch"), F.col("key").alias("b"),
+                          F.col("n").alias("n_b"))
+    similar_size = (F.col("n_a") <= F.col("n_b")) & (F.col("n_a") >= F.col("n_b") * (threshold - 1e-9))
+    return (shorter.join(longer, ["shingle", "level", "branch"]).filter(similar_size)
+            .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
 def edit_distance(x: np.ndarray, y: np.ndarray, most: int) -> int | None:
@@ -166,16 +225,21 @@ def edit_distance(x: np.ndarray, y: np.ndarray, most: int) -> int | None:
     Only diagonals at most ``most`` away from the main one are looked at. For
     each number of edits, every diagonal is followed as far as words agree.
     """
-    goal, breaks = len(y) - len(x), {}
+    goal, xs, ys = len(y) - len(x), x.tolist(), y.tolist()
 
     def slide(diagonal: int, at: int) -> int:
         """Furthest place in ``x`` reached from ``at`` without an edit."""
-        if diagonal not in breaks:
-            start, end = max(0, -diagonal), min(len(x), len(y) - diagonal)
-            differs = np.flatnonzero(x[start:end] != y[start + diagonal:end + diagonal]) + start
-            breaks[diagonal] = [*differs.tolist(), end]
-        stops = breaks[diagonal]
-        return max(at, stops[min(bisect_left(stops, at), len(stops) - 1)])
+        end, size = min(len(xs), len(ys) - diagonal), 16
+        if at >= end or xs[at] != ys[at + diagonal]:
+            return at
+        while at < end:
+            stop = min(at + size, end)
+            differs = x[at:stop] != y[at + diagonal:stop + diagonal]
+            first = int(differs.argmax())
+            if differs[first]:
+                return at + first
+            at, size = stop, size * 4
+        return end
 
     if abs(goal) > most:
         return None
@@ -207,6 +271,19 @@ def similar(x: np.ndarray, y: np.ndarray, threshold: float = MIN_SIMILARITY) ->
     return edit_distance(x, y, int((1 - threshold) * longer)) is not None
 
 
+def similar_pairs(pairs: DataFrame, codes: DataFrame) -> DataFrame:
+    """The (a, b) among ``pairs`` whose texts, given as (key, codes), are near duplicates."""
+    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            linked = [similar(np.frombuffer(x.as_py(), np.uint32), np.frombuffer(y.as_py(), np.uint32))
+                      for x, y in zip(batch.column(2), batch.column(3), strict=True)]
+            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
+
+    return (pairs.join(codes.selectExpr("key a", "codes codes_a"), "a")
+            .join(codes.selectExpr("key b", "codes codes_b"), "b")
+            .select("a", "b", "codes_a", "codes_b").mapInArrow(check, "a long, b long"))
+
+
 def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """(key, class_id) for every row; ``class_id`` is the smallest key among all texts linked to the row's text."""
     spark = docs.sparkSession
@@ -226,10 +303,10 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
     sketched = map_texts(rows, "key", "text", "sketch array<long>", sketch_texts)
     sketches = (sketched.filter("key is not null and sketch[0] != 0").join(copies, "key", "left_anti")
                 .withColumnRenamed("key", "text").checkpoint())
-    pairs = candidate_pairs(sketches).checkpoint()
-
+    candidates = candidate_pairs(sketches).checkpoint()
+    pairs = candidates.filter("a < b").select("a", "b")
     # Only texts that have a candidate are read again, as word codes.
-    wanted = pairs.selectExpr("a key").union(pairs.selectExpr("b key")).distinct()
+    wanted = candidates.selectExpr("a key").union(candidates.selectExpr("b key")).distinct()
 
     def code_texts():
         coded = WordCodes()
@@ -237,17 +314,16 @@ def near_duplicate_classes(docs: DataFrame, key: str = "doc_id", text: str = "te
 
     codes = map_texts(rows.join(wanted, "key", "left_semi"), "key", "text", "codes binary", code_texts)
     codes = codes.dropDuplicates(["key"]).checkpoint()
-
-    def check(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            linked = [similar(np.frombuffer(x.as_py(), np.uint32), np.frombuffer(y.as_py(), np.uint32))
-                      for x, y in zip(batch.column(2), batch.column(3), strict=True)]
-            yield batch.select(["a", "b"]).filter(pa.array(linked, pa.bool_()))
-
-    links = (pairs.join(codes.selectExpr("key a", "codes codes_a"), "a")
-             .join(codes.selectExpr("key b", "codes codes_b"), "b")
-             .select("a", "b", "codes_a", "codes_b").mapInArrow(check, "a long, b long"))
-    named = connected_components(links)
+    named = connected_components(similar_pairs(pairs, codes))
+    # Crowded buckets whose texts are not all in one class may hide further links.
+    crowded = (candidates.filter("a = b").select(F.col("a").alias("node"), "bucket").join(named, "node", "left")
+               .select("node", "bucket", F.coalesce("component", "node").alias("class")).checkpoint())
+    mixed = crowded.groupBy("bucket").agg(F.min("class").alias("low"), F.max("class").alias("high")).filter("low < high")
+    open_texts = crowded.join(mixed, "bucket", "left_semi").select(F.col("node").alias("key"), "class").distinct()
+    more = rare_shingle_pairs(codes.join(open_texts, "key")).join(pairs, ["a", "b"], "left_anti")
+    links = similar_pairs(more, codes).checkpoint()
+    if not links.isEmpty():
+        named = connected_components(links.union(named.select("node", "component")))
     first = keys.join(equal.filter("n > 1").select("digest", "first"), "digest", "left").select(
         "key", F.coalesce("first", "key").alias("node"))
     return first.join(named, "node", "left").select(

@@ -1,6 +1,7 @@
 """Repetition rules, decontamination and near duplicates against brute force."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -127,6 +128,38 @@ def test_near_duplicates(spark):
     assert all(classes[i] == i for i in range(14, len(texts)))
 
 
+def test_similar_letters_among_thousands_from_one_form_are_found(spark):
+    # Made-up letters: all share a form; each odd one also takes most of its own part from the one before.
+    form, texts, pick = prose(1, 240).split(), [], random.Random(9)
+    for i in range(3000):
+        own = prose(1000 + i, 40).split()
+        if i % 2:
+            own = [*texts[-1].split()[120:160][:26], *own[26:]]
+        texts.append(" ".join([*form[:120], *own, *form[120:]]))
+
+    def shingles(text):
+        words = text.split()
+        return {tuple(words[i:i + 5]) for i in range(len(words) - 4)}
+
+    sets = [shingles(t) for t in texts]
+    common = {s for s in sets[0] if s in sets[2] and s in sets[4]}
+    assert all(len(a & b) / len(a | b) >= 0.8 for a, b in zip(sets[::2], sets[1::2]))
+    strangers = [len(sets[i] & sets[j]) / len(sets[i] | sets[j]) for i, j in
+                 (pick.sample(range(0, 3000, 2), 2) for _ in range(500))]
+    assert max(strangers) < 0.8 and len(common) > 200
+    classes = {r.doc_id: r.class_id for r in near_duplicate_classes(documents(spark, texts)).collect()}
+    assert all(classes[i] == i - i % 2 for i in range(3000))
+
+
+def test_long_near_copies_are_aligned_in_little_memory():
+    x = np.random.default_rng(1).integers(0, 5000, 100_000)
+    y = np.delete(x, np.arange(500, 100_000, 1000))
+    tracemalloc.start()
+    assert edit_distance(x, y, 20_000) == 100
+    assert tracemalloc.get_traced_memory()[1] < 50_000_000
+    tracemalloc.stop()
+
+
 def test_near_duplicates_of_odd_rows(spark):
     classes = {r.doc_id: r.class_id for r in near_duplicate_classes(odd_documents(spark)).collect()}
     assert classes == {0: 0, 1: 0, 2: 2, 3: 3, 4: 4, 5: 5, 6: 6, 7: 6}
