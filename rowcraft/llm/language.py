@@ -68,8 +68,8 @@ def gram_buckets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, np.nd
     return np.concatenate(grams)[order].astype(np.int64), np.bincount(owner, minlength=len(texts)), has_letters
 
 
-# Whether a code point is a letter; the last entry stands for all code points beyond the table.
-LETTERS = np.array([chr(c).isalpha() for c in range(0x30000)] + [False])
+# Whether a code point is a letter. No letters lie between the last ideographs and the end.
+LETTERS = np.array([chr(c).isalpha() for c in range(0x33480)] + [False])
 
 
 def gram_document_counts(docs: DataFrame, text: str = "text") -> DataFrame:

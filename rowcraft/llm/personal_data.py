@@ -3,10 +3,12 @@
 Patterns find e-mail addresses, IP addresses, card numbers and phone numbers.
 The same number often comes back in another form that no pattern covers. So
 the words that hold a digit or an @ become nodes of a random field over the
-labels of the pattern kinds. Neighbouring nodes are linked, and so are distant
-nodes with the same final digits or the same address name (the skip links).
-Loopy message passing spreads what is known about one occurrence to the
-others, and words with a clear label give further spans.
+labels of the pattern kinds; a number written in groups of digits is one node.
+Neighbouring nodes are linked, and every node is linked to the first one with
+the same final digits or the same address name (the skip links), however far
+apart they are. Loopy message passing spreads what is known about one
+occurrence to the others until it settles, and nodes with a clear label give
+further spans.
 
 Defined results for odd rows: null and empty texts have no spans; repeated rows
 have equal results; without any pattern match to learn from, only the
@@ -34,9 +36,15 @@ NUMBERS = re.compile(r"[0-9][0-9.]*")
 IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
-NODE = re.compile(r"[^\s0-9@]*[0-9@]\S*")
+MARKED = re.compile(r"[0-9@]\S*")
+# A group of digits that may be part of a number written with blanks.
+DIGIT_GROUP = re.compile(r"[+(]*[0-9][0-9().-]*")
+LAST_GROUP = re.compile(r"[(]*[0-9][0-9().-]*[,;:!?\"']*")
+MOST_DIGITS = 19
 FEATURES = 1 << 12
 CLEAR = 0.9
+# How many links between equal labels are taken as seen beforehand: words with the same final digits mean the same.
+SAME_ENTITY = 100
 
 Span = tuple[int, int, int]
 
@@ -62,7 +70,7 @@ def pattern_spans(text: str) -> list[Span]:
     for run in NUMBERS.finditer(text):
         if run[0].count(".") >= 3:
             spans += [(1, *m.span()) for m in IP.finditer(text, *run.span())
-                      if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split("."))]
+                      if all(len(part.lstrip("0")) <= 3 and int(part.lstrip("0") or 0) <= 255 for part in m[0].split("."))]
     for kind, pattern, least, most in ((2, CARD, 16, 19), (3, PHONE, 8, 15)):
         for match in pattern.finditer(text):
             if match.end() - match.start() >= least:
@@ -100,24 +108,48 @@ def skip_key(word: str) -> str | None:
     return digits[-7:] if len(digits) >= 7 else word.lower() if re.search("[A-Za-z]", word) else None
 
 
+def marked_words(text: str) -> list[tuple[int, int]]:
+    """(start, end) of all words with a digit or an @; digit groups one blank apart are one word.
+
+    Longer runs of groups than any number has are lists, and stay apart.
+    """
+    words, after = [], 0
+    for match in MARKED.finditer(text):
+        start, end = match.span()
+        while start > after and not text[start - 1].isspace():
+            start -= 1
+        words.append((start, end))
+        after = end
+    joined: list[tuple[int, int]] = []
+    at = 0
+    while at < len(words):
+        last = at
+        while (last + 1 < len(words) and words[last + 1][0] - words[last][1] == 1
+               and DIGIT_GROUP.fullmatch(text, *words[last]) and LAST_GROUP.fullmatch(text, *words[last + 1])):
+            last += 1
+        run = (words[at][0], words[last][1])
+        joined += [run] if sum(map(str.isdigit, text[slice(*run)])) <= MOST_DIGITS else words[at:last + 1]
+        at = last + 1
+    return joined
+
+
 def text_nodes(texts: list[str], spans: list[list[Span]]) -> Nodes:
     """All nodes of the texts, labelled by the pattern spans (0: none)."""
     rows, features, links = [], [], []
     for number, (text, found) in enumerate(zip(texts, spans, strict=True)):
         last, seen = None, {}
         ordered, i = sorted(found, key=lambda s: s[1]), 0
-        for match in NODE.finditer(text):
-            while i < len(ordered) and ordered[i][2] <= match.start():
+        for start, end in marked_words(text):
+            while i < len(ordered) and ordered[i][2] <= start:
                 i += 1
-            label = ordered[i][0] + 1 if i < len(ordered) and ordered[i][1] < match.end() else 0
-            word, node = match[0].strip(".,;:!?\"'"), len(rows)
-            if last is not None and match.start() - rows[last][2] <= 1:
+            label = ordered[i][0] + 1 if i < len(ordered) and ordered[i][1] < end else 0
+            word, node = text[start:end].strip(".,;:!?\"'"), len(rows)
+            if last is not None and start - rows[last][2] <= 1:
                 links.append((last, node, 0))
-            key = skip_key(word)
-            if key in seen and key is not None:
+            key, last = skip_key(word), node
+            if key is not None and seen.setdefault(key, node) != node:
                 links.append((seen[key], node, 1))
-            seen[key], last = node, node
-            rows.append((number, match.start(), match.end(), label))
+            rows.append((number, start, end, label))
             features.append(word_features(word))
     table = np.array(rows, dtype=np.int64).reshape(-1, 4)
     return Nodes(*table.T[:3], np.array(features, dtype=np.int64).reshape(-1, 4), table[:, 3],
@@ -131,10 +163,11 @@ class SkipChainField:
     nodes: np.ndarray
     links: np.ndarray
 
-    def marginals(self, nodes: Nodes, rounds: int = 8) -> np.ndarray:
-        """Label probabilities of every node after some rounds of message passing.
+    def marginals(self, nodes: Nodes, settled: float = 0.001, most: int = 1000) -> np.ndarray:
+        """Label probabilities of every node once no message changes by more than ``settled``.
 
-        Labels known from a pattern stay as they are.
+        Labels known from a pattern stay as they are. Messages that swing
+        without end are stopped after ``most`` rounds.
         """
         n, size = len(nodes.text), len(KINDS) + 1
         own = self.nodes[nodes.features].sum(axis=1)
@@ -145,10 +178,13 @@ class SkipChainField:
         potential = np.concatenate((self.links[kind], self.links[kind].transpose(0, 2, 1)))
         back = np.concatenate((np.arange(len(a)) + len(a), np.arange(len(a))))
         messages = np.zeros((len(source), size))
-        for _ in range(rounds if len(source) else 0):
+        for _ in range(most if len(source) else 0):
             belief = own + gathered(messages, target, n)
             sent = np.logaddexp.reduce((belief[source] - messages[back])[:, :, None] + potential, axis=1)
-            messages = (messages + sent - sent.max(axis=1, keepdims=True)) / 2
+            sent = (messages + sent - sent.max(axis=1, keepdims=True)) / 2
+            change, messages = np.abs(sent - messages).max(), sent
+            if change <= settled:
+                break
         belief = own + gathered(messages, target, n)
         return np.exp(belief - np.logaddexp.reduce(belief, axis=1)[:, None])
 
@@ -171,7 +207,10 @@ def fit_field(docs: DataFrame, key: str = "doc_id", text: str = "text", sample:
             for t in texts:
                 nodes = text_nodes([t or ""], [pattern_spans(t or "")])
                 met = np.column_stack((nodes.links[:, 2], nodes.labels[nodes.links[:, :2]]))
-                for column, values in zip(columns, (nodes.features, nodes.labels, met), strict=True):
+                # A repeat that no pattern matches is what the field is to label, not an example of harmless words.
+                labels, ends = nodes.labels.copy(), nodes.links[(met[:, 0] == 1) & (met[:, 1:] > 0).any(axis=1), :2]
+                labels[ends[labels[ends] == 0]] = -1
+                for column, values in zip(columns, (nodes.features[labels >= 0], labels[labels >= 0], met), strict=True):
                     column.append(values.ravel().tolist())
             return columns
         return collect
@@ -194,8 +233,11 @@ def fit_field(docs: DataFrame, key: str = "doc_id", text: str = "text", sample:
         weights -= 0.5 * step / (counts + 5)
     links = np.zeros((2, size, size))
     for kind in (0, 1):
-        pairs = np.ones((size, size)) * 0.5 + np.eye(size) * 2
-        np.add.at(pairs, tuple(met[met[:, 0] == kind][:, 1:].T), 1)
+        pairs = np.ones((size, size)) * 0.5 + np.eye(size) * (2, SAME_ENTITY)[kind]
+        seen = met[met[:, 0] == kind][:, 1:]
+        if kind:
+            seen = seen[(seen[:, 0] > 0) == (seen[:, 1] > 0)]
+        np.add.at(pairs, tuple(seen.T), 1)
         pairs = (pairs + pairs.T) / pairs.sum() / 2
         links[kind] = np.log(pairs / pairs.sum(axis=1)[:, None] / pairs.sum(axis=0)[None, :])
     return SkipChainField(weights, links)

@@ -3,7 +3,8 @@
 A linear model adds up single terms. The factorization machine also learns a
 short vector per term, and the product of two terms' vectors is the weight of
 their meeting in one text, so an insult counts for more beside the mention of
-a group than alone.
+a group than alone. The pairs' sum is divided by the number of terms, since a
+long text has very many pairs that mean nothing.
 
 Terms are a text's distinct lower-case words and their first letters, the
 latter so that inflected forms share what is learned. Defined results for odd
@@ -41,7 +42,7 @@ class FactorizationMachine:
         """Logits of texts given as the hashed terms of one after the other."""
         sums = segment_sums(self.factors[terms], lengths)
         squares = segment_sums(self.factors[terms] ** 2, lengths)
-        pairs = (sums ** 2 - squares).sum(axis=1) / 2
+        pairs = (sums ** 2 - squares).sum(axis=1) / 2 / np.maximum(lengths, 1)
         return self.constant + segment_sums(self.linear[terms], lengths) + pairs
 
 
@@ -66,7 +67,7 @@ class TermHasher:
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
                        label: str = "toxic", sample: int = 8000, min_docs: int = 3, epochs: int = 4,
-                       rate: float = 0.3, sparsity: float = 10.0, factor_rate: float = 0.001,
+                       rate: float = 0.3, sparsity: float = 10.0, factor_rate: float = 0.01,
                        seed: int = 7) -> FactorizationMachine:
     """Learn from labelled rows, one small batch at a time.
 
@@ -110,7 +111,7 @@ def fit_toxicity_model(docs: DataFrame, labels: DataFrame, key: str = "doc_id",
             squares[hit] = grown
             model.linear[hit] = (np.maximum(np.abs(gathered[hit]) - sparsity, 0) * -np.sign(gathered[hit])
                                  * rate / (1 + np.sqrt(grown)))
-            inner = each[:, None] * (sums - model.factors[at])
+            inner = (each / np.repeat(lengths, lengths))[:, None] * (sums - model.factors[at])
             turn = np.stack([np.bincount(where, column, minlength=len(hit)) for column in inner.T], axis=1)
             factor_squares[hit] += turn ** 2
             model.factors[hit] -= factor_rate * turn / np.sqrt(factor_squares[hit])

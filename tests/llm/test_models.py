@@ -1,9 +1,10 @@
 """Learned operators: held-out accuracy on made-up texts, and odd rows."""
 
 import random
+import re
 
 from rowcraft.llm.language import fit_language_model, predict_language
-from rowcraft.llm.personal_data import find_personal_data, fit_field, pattern_spans
+from rowcraft.llm.personal_data import find_personal_data, fit_field, marked_words, pattern_spans
 from rowcraft.llm.toxicity import fit_toxicity_model, score_toxicity
 from tests.llm.rows import documents, no_documents, odd_documents, prose
 
@@ -35,14 +36,14 @@ def test_rare_language_is_learned(spark):
 
 
 def test_toxicity_learns_pairs(spark):
-    # Made-up terms: each of the two is harmless alone and toxic beside the other.
+    # Made-up terms: a text is toxic if it has both or neither, which no sum of single weights can tell.
     pick = random.Random(4)
-    marks = [(pick.random() < 0.5, pick.random() < 0.5) for _ in range(1200)]
+    marks = [(pick.random() < 0.5, pick.random() < 0.5) for _ in range(4000)]
     docs = documents(spark, [f"{'grumph ' * a}{prose(i, 4, 12)}{' wozzle' * b}" for i, (a, b) in enumerate(marks)])
-    labels = spark.createDataFrame([(i, int(a and b)) for i, (a, b) in enumerate(marks)], "doc_id long, toxic int")
-    model = fit_toxicity_model(docs, labels.filter("doc_id < 900"), sparsity=0.5, factor_rate=0.05, epochs=10)
+    labels = spark.createDataFrame([(i, int(a == b)) for i, (a, b) in enumerate(marks)], "doc_id long, toxic int")
+    model = fit_toxicity_model(docs, labels.filter("doc_id < 3200"))
     scores = {r.doc_id: r.score for r in score_toxicity(docs, model).collect()}
-    assert sum((scores[i] >= 0.5) == (a and b) for i, (a, b) in enumerate(marks) if i >= 900) >= 285
+    assert sum((scores[i] >= 0.5) == (a == b) for i, (a, b) in enumerate(marks) if i >= 3200) >= 780
     odd = score_toxicity(odd_documents(spark), model).collect()
     assert len(odd) == 8 and all(0 <= r.score <= 1 for r in odd)
     untrained = fit_toxicity_model(docs, labels.limit(0))
@@ -57,6 +58,43 @@ def test_patterns():
         (3, "+1 (555) 010-0199")]
 
 
+def test_patterns_equal_plain_readings():
+    pick = random.Random(8)
+    parts = ["@", ".", "-", "+", " ", "(", ")", "a", "Zoë", "_", "%", "\n", *"0123456789", "255", "4111 1111 1111 1111",
+             "000", "+1 229 555 0199", "a@b.c"]
+
+    def by_pattern(text, pattern, passes):
+        return [m.span() for m in re.finditer(pattern, text) if passes(m[0], re.sub("[^0-9]", "", m[0]))]
+
+    def luhn(digits):
+        doubled = [int(d) * (1 + i % 2) for i, d in enumerate(reversed(digits))]
+        return sum(d - 9 * (d > 9) for d in doubled) % 10 == 0
+
+    plain = (
+        (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m, d: True),
+        (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m, d: all(int(p) <= 255 for p in m.split("."))),
+        (r"[0-9]([\x20-]?[0-9])+", lambda m, d: 16 <= len(d) <= 19 and luhn(d)),
+        (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m, d: 8 <= len(d) <= 15))
+    for _ in range(20_000):
+        text = "".join(pick.choices(parts, k=pick.randrange(25)))
+        assert sorted(pattern_spans(text)) == sorted(
+            (kind, *span) for kind, (pattern, passes) in enumerate(plain) for span in by_pattern(text, pattern, passes))
+
+
+def test_texts_without_blanks_and_long_zeros_are_read_quickly():
+    text = "漢" * 1_000_000 + " 1.2.3." + "0" * 5000
+    assert pattern_spans(text) == [(1, 1_000_001, len(text))] and marked_words(text) == [(1_000_001, len(text))]
+
+
+def test_numbers_in_groups_are_linked_however_often_they_come_back(spark):
+    # Made-up numbers; only the first form has a plus sign.
+    texts = [f"call +1 229 555 {i:04d} {prose(i, 12)}" for i in range(150)]
+    texts.append("call +1 229 555 0199. " + " ".join(f"{prose(i, 9)} or 229 555 0199" for i in range(40)))
+    docs = documents(spark, texts)
+    last = find_personal_data(docs, fit_field(docs)).filter("doc_id = 150").first()
+    assert last.n_phone == 1 and last.spans.count("phone") == 41
+
+
 def test_repeated_number_in_another_form_is_found(spark):
     # Made-up phone numbers; the second form has no plus sign.
     def number(i):
