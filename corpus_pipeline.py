@@ -53,8 +53,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def assign_shards(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Add the number of the shard that each document belongs to."""
-    return docs.withColumn("shard", sharding.rendezvous_shard(F.col("doc_id"), [1.0] * sharding.N_SHARDS))
+    """Add the number of the shard that each document belongs to, as ``shard`` or the first free name like it."""
+    taken = {name.lower() for name in docs.columns}
+    name = next(n for n in ("shard", *(f"shard_{i}" for i in range(1, len(taken) + 2))) if n not in taken)
+    return docs.withColumn(name, sharding.rendezvous_shard(F.col("doc_id"), [1.0] * sharding.N_SHARDS))
 
 
 STAGES = [

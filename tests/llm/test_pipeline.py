@@ -9,7 +9,7 @@ from tests.llm.rows import documents, no_documents, odd_documents, prose
 
 QUESTION = "How many crates of ripe pears does the old farmer carry to the market before noon on a cold day?"
 # Names that the stages use themselves.
-CLASHING = ["whole", "cut", "copy", "key", "tokens", "kept", "class_id", "window", "leaf_mix_source", "mix_tokens"]
+CLASHING = ["whole", "shard", "cut", "copy", "key", "tokens", "kept", "class_id", "window", "leaf_mix_source", "mix_tokens"]
 
 
 def run(spark, folder, docs):
