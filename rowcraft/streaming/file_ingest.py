@@ -27,6 +27,7 @@ def csv_file_stream(spark: SparkSession, landing: str, schema: StructType, heade
     """Clean records of the CSV files arriving under ``landing`` (a folder or glob)."""
     lines = (spark.readStream.format("text")
              .option("maxFilesPerTrigger", str(files_per_batch))
+             .option("lineSep", "\n")
              .load(landing))
     return parse_csv_lines(lines, schema, line_col="value", header=header,
                            header_ignore_case=header_ignore_case, mode="drop_malformed")

@@ -168,11 +168,14 @@ def start_daily_revenue(lines: DataFrame, output: str, checkpoint: str, *,
     not matter for lines that arrive in loading order.
     """
     day_start = F.unix_micros(F.col("day_window.start"))
-    daily = (lines.where(~is_too_late(allowance)).withColumn("event_time", wall_clock_instant(F.col("ordered_at")))
+    in_time = ~is_too_late(allowance)
+    # Lines that come too late still tell how far the orders have got, so only the sums leave them out.
+    daily = (lines.withColumn("event_time", wall_clock_instant(F.col("ordered_at")))
              .withWatermark("event_time", allowance)
              .groupBy(F.window("event_time", "1 day").alias("day_window"))
-             .agg(F.sum(line_amount_exact("quantity", "price_each")).cast("double").alias("revenue"),
-                  F.count(F.lit(1)).alias("lines"))
+             .agg(F.sum(F.when(in_time, line_amount_exact("quantity", "price_each"))).cast("double").alias("revenue"),
+                  F.count_if(in_time).alias("lines"))
+             .where("lines > 0")
              .select(F.date_from_unix_date(F.floor(day_start / F.lit(_MICROS_PER_DAY)).cast("int"))
                      .alias("day"),
                      "revenue", "lines"))

@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 from rowcraft.plans import bikes, restaurants, stores
 from rowcraft.sources.csv_lines import infer_types
+from rowcraft.sources.json_lines import read_json_lines_inferred
 from tests.oracle import rows_of_df
 
 BIKE_HEADER_LINE = ",".join(bikes.BIKE_HEADER)
@@ -181,3 +182,9 @@ def test_json_text_fields_must_hold_strings(spark):
     assert got[2]["_corrupt_record"] is not None
     assert got[3]["name"] is None and got[3]["url"] is None and got[3]["_corrupt_record"] is not None
     assert got[4]["_corrupt_record"] is None and got[4]["user_rating"]["votes"] == "3"
+
+
+def test_a_carriage_return_inside_a_json_line_splits_nothing(spark, tmp_path):
+    lines = spark.createDataFrame([('{"a": 1,\r "b": "x"}',), ('{"a": 2}\r',)], "line string")
+    rows = read_json_lines_inferred(spark, lines, str(tmp_path / "lines")).orderBy("a").collect()
+    assert [tuple(r) for r in rows] == [(1, "x"), (2, None)]
