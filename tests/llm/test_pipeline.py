@@ -18,7 +18,7 @@ def run(spark, folder, docs):
     spark.createDataFrame([(1, QUESTION), (2, None)], "item_id long, text string").write.parquet(
         os.path.join(folder, "benchmark.parquet"))
     result = corpus_pipeline.run(spark, str(folder))
-    assert result.columns == [*docs.columns, "shard"]
+    assert result.columns == [*docs.columns, "shard_1"]
     return result
 
 
@@ -29,7 +29,7 @@ def test_pipeline_drops_what_each_stage_finds(spark, tmp_path):
     again = docs.filter("doc_id = 5").union(docs.filter("doc_id = 6").withColumn("doc_id", F.lit(None).cast("long")))
     rows = run(spark, tmp_path, docs.union(again)).collect()
     assert {r.doc_id for r in rows} <= {None, *range(30)} and len({r.doc_id for r in rows}) > 20
-    assert all(0 <= r.shard < 24 and r.whole == r.copy == r.mix_tokens == "own" for r in rows)
+    assert all(0 <= r.shard_1 < 24 and r.shard == r.whole == r.copy == r.mix_tokens == "own" for r in rows)
 
 
 def test_quality_judges_every_row_by_its_own_text(spark, tmp_path):
