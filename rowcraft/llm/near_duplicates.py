@@ -211,11 +211,15 @@ def rare_shingle_pairs(codes: DataFrame, threshold: float = MIN_SIMILARITY) -> D
     first = first.join(mixed.select("shingle"), "shingle").withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(31))))
     branch = F.expr("shiftrightunsigned(xxhash64(class), 63 - level)")
     shorter = first.filter(F.col("place") <= F.col("n") - F.ceil(least * 2 / (1 + threshold)) + 1).select(
-        "shingle", "level", branch.alias("branch"), F.col("key").alias("a"), F.col("n").alias("n_a"))
+        "shingle", "level", branch.alias("branch"), F.col("key").alias("a"), F.col("n").alias("n_a"),
+        F.col("place").alias("place_a"))
     longer = first.select("shingle", "level", branch.bitwiseXOR(F.lit(1)).alias("branch"), F.col("key").alias("b"),
-                          F.col("n").alias("n_b"))
+                          F.col("n").alias("n_b"), F.col("place").alias("place_b"))
     similar_size = (F.col("n_a") <= F.col("n_b")) & (F.col("n_a") >= F.col("n_b") * (threshold - 1e-9))
-    return (shorter.join(longer, ["shingle", "level", "branch"]).filter(similar_size)
+    # From the first shared shingle on, enough of both texts must be left.
+    rest = F.least(F.col("n_a") - F.col("place_a"), F.col("n_b") - F.col("place_b")) + 1
+    enough = rest >= (F.col("n_a") + F.col("n_b")) * ((threshold - 1e-9) / (1 + threshold))
+    return (shorter.join(longer, ["shingle", "level", "branch"]).filter(similar_size & enough)
             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
 
 
