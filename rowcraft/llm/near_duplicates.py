@@ -151,9 +151,10 @@ def candidate_pairs(sketches: DataFrame, neighbours: int = NEIGHBOURS) -> DataFr
             if first_bucket is None:
                 first_bucket = rows[0, 0]
             far = joined[0, neighbours + 1:] == joined[0, :-neighbours - 1]
-            alone = np.concatenate((joined[:, neighbours + 1:][:, far], joined[:, :-neighbours - 1][:, far],
-                                    rows[:, rows[0] == first_bucket]), axis=1)
-            yield marked(alone)
+            alone = np.concatenate((np.zeros(before.shape[1], dtype=bool), rows[0] == first_bucket))
+            alone[neighbours + 1:] |= far
+            alone[:-neighbours - 1] |= far
+            yield marked(joined[:, alone])
             before = joined[:, -neighbours - 1:]
             # Runs of texts that also share the next two sketches; the longest run of a bucket is its centre.
             opens = np.flatnonzero(np.concatenate(([True], (rows[:3, 1:] != rows[:3, :-1]).any(axis=0))))
